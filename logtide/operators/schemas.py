@@ -43,8 +43,8 @@ def _layout():
 
 def _keep_changes(df: DataFrame, partition: list, order: list) -> DataFrame:
     w = Window.partitionBy(*partition).orderBy(*order)
-    prev = F.lag(_layout()).over(w)
-    return df.filter(prev.isNull() | ~_layout().eqNullSafe(prev))
+    flagged = df.withColumn("_prev", F.lag(_layout()).over(w))
+    return flagged.filter(F.col("_prev").isNull() | ~_layout().eqNullSafe(F.col("_prev"))).drop("_prev")
 
 
 def detect_schema_changes(maps: DataFrame) -> DataFrame:
