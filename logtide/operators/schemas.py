@@ -74,13 +74,15 @@ def _version_file(version) -> tuple:
     return file, pos
 
 
-def attach_schema_version(row_events: DataFrame, versions: DataFrame) -> DataFrame:
+def attach_schema_version(row_events: DataFrame, versions: DataFrame, how: str = "inner") -> DataFrame:
     """As-of join: each row event takes its table's version in force at its start.
 
     The version in force is the latest of the same server and table whose map
     ends at or before the event's start. Versions become validity ranges
     (``lead``), and events find theirs with a bucketed range join on file
     suffix, so an event meets one or two candidate ranges, never a whole table.
+    With ``how="left"`` events before their table's first version keep a
+    null ``schema_version``.
     """
     vfile, vpos = _version_file(F.col("schema_version"))
     v = versions.select(
@@ -95,7 +97,10 @@ def attach_schema_version(row_events: DataFrame, versions: DataFrame) -> DataFra
         "_at", order_key(file_suffix("binlog_filename"), "start_position")
     )
     found = range_lookup(points, ranges, ["_base", *TABLE_KEYS], "_at", "_lo", "_hi", bucket_bits=32)
-    return found.drop("_base", "_at", "_lo", "_hi")
+    if how == "inner":
+        return found.drop("_base", "_at", "_lo", "_hi")
+    hits = found.select("binlog_filename", "start_position", "schema_version")
+    return row_events.join(hits, ["binlog_filename", "start_position"], "left")
 
 
 def read_catalog(column_catalog: DataFrame) -> DataFrame:

@@ -242,3 +242,21 @@ def validate_binlog_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def file_names(files: DataFrame) -> DataFrame:
     return files.select(last_path_segment("path").alias("name"))
+
+
+def write_schema_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the schema history (from the files and catalog) as CSV and return it as read back."""
+    from logtide.plans import sinks
+
+    versions = schemas.detect_schema_changes(decode.table_maps(_log(spark, base_dir)))
+    history = schemas.schema_history(versions, _catalog(spark, base_dir))
+    out = new_work_dir(spark, "export")
+    sinks.write_schema_changes(sinks.schema_history_as_text(history), out)
+    return sinks.read_schema_changes(spark, out)
+
+
+def resume_capture_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Capture each server's first file, stop, resume from the stored position; return both runs."""
+    staged = new_work_dir(spark, "resume")
+    out = capture.resume_capture(_log(spark, base_dir), _catalog(spark, base_dir), staged)
+    return out.select(*capture.CHANGE_COLUMNS)

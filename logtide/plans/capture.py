@@ -190,3 +190,76 @@ def read_staged_versions(spark: SparkSession, staged_dir: str) -> DataFrame | No
 
 def log_columns(df: DataFrame) -> DataFrame:
     return df.select(*LOG_COLUMNS)
+
+
+# ---------------------------------------------------------------- increments
+
+
+def overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
+    """Write ``df`` replacing only the partitions it holds (idempotent per batch id)."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+
+
+def _state(spark: SparkSession, staged: str, before_batch: int) -> CaptureState:
+    if not _exists(spark, f"{staged}/changes"):
+        return CaptureState()
+    changes = spark.read.parquet(f"{staged}/changes").filter(F.col("batch_id") < before_batch)
+    versions = spark.read.parquet(f"{staged}/versions").filter(F.col("batch_id") < before_batch)
+    if changes.limit(1).count() == 0 and versions.limit(1).count() == 0:
+        return CaptureState()
+    return CaptureState(versions=versions, last_ids=last_ids(changes))
+
+
+def stage_increment(
+    spark: SparkSession, batch_log: DataFrame, catalog: DataFrame, staged: str, batch_id: int
+) -> None:
+    """Stage one batch of whole files: changes and versions continue from earlier batches."""
+    log_path = f"{staged}/log"
+    overwrite_partitions(batch_log.withColumn("batch_id", F.lit(batch_id)), log_path, "batch_id")
+    log = spark.read.parquet(log_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
+    changes, versions = capture_changes(log, catalog, _state(spark, staged, batch_id))
+    stamped = changes.withColumn("inserted_at", F.current_timestamp().cast("timestamp_ntz"))
+    overwrite_partitions(stamped.withColumn("batch_id", F.lit(batch_id)), f"{staged}/changes", "batch_id")
+    history = schemas.schema_history(versions, catalog)
+    overwrite_partitions(history.withColumn("batch_id", F.lit(batch_id)), f"{staged}/versions", "batch_id")
+    ends = log.groupBy(log_base("binlog_filename").alias("log_base")).agg(
+        F.max(F.struct("file_seq", "start_position", "binlog_filename", "binlog_position", "type_code", "body")).alias("last")
+    )
+    overwrite_partitions(ends.withColumn("batch_id", F.lit(batch_id)), f"{staged}/positions", "batch_id")
+
+
+def staged_changes(spark: SparkSession, staged: str) -> DataFrame:
+    return spark.read.parquet(f"{staged}/changes").drop("batch_id")
+
+
+def last_position(spark: SparkSession, staged: str) -> tuple[str, int]:
+    """The position after the last event staged (a final Rotate gives its target)."""
+    pos = spark.read.parquet(f"{staged}/positions")
+    last = pos.select(F.max(F.struct(F.col("last.file_seq"), F.col("last.start_position"), "last")).alias("m")).first()["m"]["last"]
+    if last["type_code"] == 4:
+        body = bytes(last["body"])
+        return body[8:].decode("utf-8", "replace"), int.from_bytes(body[:8], "little")
+    return last["binlog_filename"], int(last["binlog_position"])
+
+
+
+
+def resume_capture(log: DataFrame, catalog: DataFrame | None, staged: str) -> DataFrame:
+    """Capture each server's lowest-suffix file, stop, then resume from the stored position.
+
+    The second increment starts after the position stored with the first and
+    carries its schema versions and id sequence, so the union of both equals
+    one uninterrupted capture.
+    """
+    spark = log.sparkSession
+    base = log_base("binlog_filename")
+    first = log.groupBy(base.alias("_b")).agg(F.min("file_seq").alias("_first"))
+    part1 = log.join(first, (base == F.col("_b")) & (F.col("file_seq") == F.col("_first")), "left_semi")
+    stage_increment(spark, part1, catalog, staged, 0)
+    stored = spark.read.parquet(f"{staged}/positions").filter(F.col("batch_id") == 0).select(
+        "log_base", order_key(F.col("last.file_seq"), F.col("last.start_position")).alias("_stop")
+    )
+    keyed = log.withColumn("log_base", base).join(stored, "log_base", "left")
+    part2 = keyed.filter(F.col("_stop").isNull() | (order_key(F.col("file_seq"), F.col("start_position")) > F.col("_stop")))
+    stage_increment(spark, part2.select(*LOG_COLUMNS), catalog, staged, 1)
+    return staged_changes(spark, staged)
