@@ -43,13 +43,16 @@ class Event:
 
 
 def _checksum_algorithm(raw: bytes) -> tuple[bool, bool]:
-    """From a whole format-description event: (crc32 enabled, trailing checksum present)."""
+    """From a whole format-description event: (crc32 enabled, 4-byte checksum field present).
+
+    The algorithm byte precedes the 4-byte checksum field. A checksum-free
+    file may still carry the field (algorithm 0, non-zero field) or end the
+    event with the algorithm byte itself.
+    """
     body = raw[HEADER_LEN:]
     if len(body) >= 5 and body[-5] == CHECKSUM_CRC32:
-        stored = int.from_bytes(raw[-4:], "little")
-        if zlib.crc32(raw[:-4]) & 0xFFFFFFFF == stored:
-            return True, True
-    if len(body) >= 5 and body[-5] == 0 and body[-1] != 0 and len(body) >= 57 + 5:
+        return True, True
+    if len(body) >= 5 and body[-5] == 0 and body[-1] != 0:
         return False, True
     return False, False
 
