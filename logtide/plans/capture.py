@@ -144,6 +144,14 @@ def capture_changes(
     return numbered.select(*CHANGE_COLUMNS), versions
 
 
+def with_catalog(versions: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    """Schema history rows: versions with their catalog description (null without a catalog)."""
+    if catalog is not None:
+        return schemas.schema_history(versions, catalog)
+    info = "array<struct<column_name:string,column_type:string,is_nullable:string,column_key:string,column_default:string,column_extra:string,ordinal_position:int>>"
+    return versions.select(*schemas.VERSION_COLUMNS, F.lit(None).cast(info).alias("table_info"))
+
+
 def last_ids(changes: DataFrame) -> DataFrame:
     return changes.groupBy(log_base("binlog_filename").alias("log_base")).agg(F.max("id").alias("last_id"))
 
@@ -173,9 +181,7 @@ def stage_changes(log: DataFrame, catalog: DataFrame | None, staged_dir: str) ->
         have = spark.read.parquet(ev_path).select("binlog_filename", "binlog_position")
         changes = changes.join(have, ["binlog_filename", "binlog_position"], "left_anti")
     changes.withColumn("inserted_at", stamp).write.mode("append").parquet(ev_path)
-    history = schemas.schema_history(versions, catalog) if catalog is not None else versions.withColumn(
-        "table_info", F.lit(None)
-    )
+    history = with_catalog(versions, catalog)
     if _exists(spark, sc_path):
         have_v = spark.read.parquet(sc_path).select("schema_version")
         history = history.join(have_v, "schema_version", "left_anti")
@@ -220,7 +226,7 @@ def stage_increment(
     changes, versions = capture_changes(log, catalog, _state(spark, staged, batch_id))
     stamped = changes.withColumn("inserted_at", F.current_timestamp().cast("timestamp_ntz"))
     overwrite_partitions(stamped.withColumn("batch_id", F.lit(batch_id)), f"{staged}/changes", "batch_id")
-    history = schemas.schema_history(versions, catalog)
+    history = with_catalog(versions, catalog)
     overwrite_partitions(history.withColumn("batch_id", F.lit(batch_id)), f"{staged}/versions", "batch_id")
     ends = log.groupBy(log_base("binlog_filename").alias("log_base")).agg(
         F.max(F.struct("file_seq", "start_position", "binlog_filename", "binlog_position", "type_code", "body")).alias("last")
