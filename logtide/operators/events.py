@@ -25,7 +25,7 @@ from logtide.operators import gtid as gtid_ops
 from logtide.operators.decode import ROW_EVENT_CODES, event_type_of
 from logtide.operators.ranges import merge_intervals, range_lookup
 
-# Event type names by code, as the capture tool names them (UNKNOWN for any other code).
+# Binlog event type names by type code; any code not listed is UNKNOWN.
 EVENT_TYPE_NAMES = {
     0: "UNKNOWN", 1: "STARTV3", 2: "QUERY", 3: "STOP", 4: "ROTATE", 5: "INTVAR", 6: "LOAD", 7: "SLAVE",
     8: "CREATEFILE", 9: "APPENDBLOCK", 10: "EXECLOAD", 11: "DELETEFILE", 12: "NEWLOAD", 13: "RAND",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-import gtid_reference as ref
+import gtid_brute as ref
 from logtide.operators import gtid
 from logtide.plans import gtid_sets as jobs
 
