@@ -19,7 +19,7 @@ from logtide.functions.names import FILE_NAME_PATTERN, file_suffix, last_path_se
 from logtide.operators import decode, events, reports, schemas
 from logtide.plans import capture
 from logtide.plans.staged import standard_exclusions
-from logtide.session import new_work_dir
+from logtide.session import cut_lineage, new_work_dir
 from logtide.sources.framing import check_file
 from logtide.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def detect_schema_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attach_schema_version_job(spark: SparkSession, base_dir: str) -> DataFrame:
     log = _log(spark, base_dir)
-    maps = decode.table_maps(log)
+    maps = cut_lineage(decode.table_maps(log))
     bound = decode.attach_table_map(log, maps)
     versions = schemas.detect_schema_changes(maps)
     found = schemas.attach_schema_version(bound, versions)
@@ -121,7 +121,7 @@ def transaction_markers_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def transaction_sizes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     log = _log(spark, base_dir)
-    return events.transaction_sizes(log, decode.dml_events(log, _catalog(spark, base_dir)))
+    return events.transaction_sizes(log, cut_lineage(decode.dml_events(log, _catalog(spark, base_dir))))
 
 
 def log_file_info_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.names import file_suffix, log_base, order_key
 from logtide.operators import decode, ordering, schemas
-from logtide.session import new_work_dir
+from logtide.session import cut_lineage, new_work_dir
 from logtide.sources.binlog import LOG_COLUMNS, read_binlog
 from logtide.sources.tables import read_table
 
@@ -111,7 +111,7 @@ def capture_changes(
     the newly detected schema versions.
     """
     state = state or CaptureState()
-    maps = maps if maps is not None else decode.table_maps(log)
+    maps = maps if maps is not None else cut_lineage(decode.table_maps(log))
     versions = _seeded_versions(maps, state)
     bound = decode.attach_table_map(log, maps, keep=["binlog_position", "binlog_timestamp", "body"])
     dml = decode.decode_row_events(bound, catalog)
@@ -132,7 +132,9 @@ def capture_changes(
         F.size("rows").cast("int").alias("event_row_count"),
         decode.rows_as_json(with_version).alias("event_rows"),
     )
-    numbered = ordering.assign_sequence(rendered, out="id", order_cols=("start_position",))
+    # Decoding is the costly step; materialize it once so numbering (which reads its
+    # input twice) and every later consumer reuse the decoded rows.
+    numbered = ordering.assign_sequence(cut_lineage(rendered), out="id", order_cols=("start_position",))
     if state.last_ids is not None:
         offsets = state.last_ids.select("log_base", F.col("last_id").alias("_off"))
         numbered = (
