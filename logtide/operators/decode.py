@@ -1,11 +1,12 @@
 """Decoding jobs over a ``log`` DataFrame (one row per binlog event).
 
 Table maps and row images are variable-length, so their bodies are decoded
-in ``mapInArrow`` tasks; everything else (binding row events to table maps,
-catalog lookups, JSON rendering) is DataFrame work. Row events are bound to
-their table map with an as-of window per ``(file, table_id)``: a table id is
-only meaningful within one file, and a file is bounded in size, so no window
-partition grows with the log.
+in ``mapInArrow`` tasks; everything else (catalog lookups, JSON rendering,
+version lookups) is DataFrame work. Row events arrive bound to their table
+map: the framing task, which reads each file in order anyway, pairs every
+row event with the latest earlier map of its table id (a table id is only
+meaningful within one file). Decoding is therefore a narrow stage over the
+framed log — no row body is shuffled to find its layout.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from collections.abc import Iterator
 from struct import error as struct_error
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from logtide.functions import rowcodec
 from logtide.functions.arrow import arrow_schema, batch as arrow_batch
-from logtide.functions.bytes import le_uint
+from logtide.functions.bytes import le_uint, text, u8
 from logtide.functions.json_cells import json_array, positional_image, update_pair
 from logtide.operators.schemas import TABLE_KEYS, catalog_by_table
 
@@ -91,31 +94,7 @@ def table_maps(log: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- binding
 
 
-def attach_table_map(log: DataFrame, maps: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """As-of join: each row event takes the latest earlier map with its table id in its file.
-
-    A later map with the same id replaces an earlier binding, even for a
-    different table. A row event with no earlier map fails the job, naming
-    its file and position. ``keep`` lists extra log columns to carry.
-    """
-    keep = keep or []
-    rows = log.filter(F.col("type_code").isin(ROW_EVENT_CODES)).select(
-        "binlog_filename", "start_position", "type_code", le_uint(F.col("body"), 0, 6).alias("table_id"), *keep
-    )
-    layout = F.struct(
-        F.col("start_position").alias("map_start_position"),
-        "event_schema_name",
-        "event_table_name",
-        "column_types",
-        "column_meta",
-        "null_bits",
-    )
-    m = maps.select("binlog_filename", "start_position", "table_id", layout.alias("_map"))
-    both = rows.withColumn("_map", F.lit(None).cast(m.schema["_map"].dataType)).unionByName(m, allowMissingColumns=True)
-    w = Window.partitionBy("binlog_filename", "table_id").orderBy("start_position").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    bound = both.withColumn("_bound", F.last("_map", ignorenulls=True).over(w)).filter(F.col("type_code").isNotNull())
+def _checked_map_body() -> Column:
     missing = F.raise_error(
         F.concat(
             F.lit("row event without a table map in "),
@@ -124,22 +103,105 @@ def attach_table_map(log: DataFrame, maps: DataFrame, keep: list[str] | None = N
             F.col("start_position").cast("string"),
         )
     )
-    checked = bound.withColumn("_bound", F.when(F.col("_bound").isNull(), missing).otherwise(F.col("_bound")))
-    return checked.select(
+    return F.when(F.col("map_body").isNull(), missing).otherwise(F.col("map_body"))
+
+
+def bound_row_events(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Row events with the table map bound to them while their file was framed.
+
+    Columns: ``binlog_filename, start_position, type_code, table_id,
+    map_start_position, event_schema_name, event_table_name, map_body`` and
+    the ``keep`` columns. Names are read from the map body in the JVM, so this
+    is a narrow projection of the log (no shuffle). A row event with no
+    earlier map fails the job, naming its file and position.
+    """
+    keep = keep or []
+    rows = log.filter(F.col("type_code").isin(ROW_EVENT_CODES)).select(
+        "binlog_filename",
+        "start_position",
+        "type_code",
+        le_uint(F.col("body"), 0, 6).alias("table_id"),
+        F.col("map_position").alias("map_start_position"),
+        _checked_map_body().alias("map_body"),
+        *keep,
+    )
+    db_len = u8(F.col("map_body"), 8)
+    table_len = u8(F.col("map_body"), db_len + 10)
+    return rows.select(
         "binlog_filename",
         "start_position",
         "type_code",
         "table_id",
-        "_bound.map_start_position",
-        "_bound.event_schema_name",
-        "_bound.event_table_name",
-        "_bound.column_types",
-        "_bound.column_meta",
-        "_bound.null_bits",
+        "map_start_position",
+        text(F.col("map_body"), 9, db_len).alias("event_schema_name"),
+        text(F.col("map_body"), db_len + 11, table_len).alias("event_table_name"),
+        "map_body",
         *keep,
     )
 
 
+class _Layouts:
+    """Per-task cache of parsed table-map bodies (a table's map repeats every transaction)."""
+
+    LIMIT = 4096
+
+    def __init__(self) -> None:
+        self._seen: dict[bytes, tuple] = {}
+
+    def __call__(self, body: bytes, name: str, pos: int) -> tuple:
+        got = self._seen.get(body)
+        if got is None:
+            try:
+                got = rowcodec.parse_table_map(body)
+            except (IndexError, ValueError) as e:
+                raise rowcodec.DecodeError(f"bad table map bound in {_where(name, pos)}: {e}") from e
+            if len(self._seen) >= self.LIMIT:
+                self._seen.clear()
+            self._seen[body] = got
+        return got
+
+
+def _attach_layouts(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    layouts = _Layouts()
+    carried = [n for n in schema.names if n not in ("column_types", "column_meta", "null_bits")]
+    for batch in batches:
+        names = batch.column("binlog_filename").to_pylist()
+        positions = batch.column("start_position").to_pylist()
+        types, metas, nulls = [], [], []
+        for body, name, pos in zip(batch.column("map_body").to_pylist(), names, positions):
+            _, _, _, t, m, n = layouts(body, name, pos)
+            types.append(t)
+            metas.append(m)
+            nulls.append(n)
+        arrays = [batch.column(c) for c in carried] + [
+            pa.array(types, type=schema.field("column_types").type),
+            pa.array(metas, type=schema.field("column_meta").type),
+            pa.array(nulls, type=schema.field("null_bits").type),
+        ]
+        yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
+def attach_table_map(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Each row event with the layout of the latest earlier map with its table id in its file.
+
+    A later map with the same id replaces an earlier binding, even for a
+    different table. The binding itself was made while framing; this adds
+    the parsed layout (``column_types``, ``column_meta``, ``null_bits``) in
+    a narrow ``mapInArrow`` that passes the other columns through as Arrow
+    arrays. ``keep`` lists extra log columns to carry.
+    """
+    bound = bound_row_events(log, keep)
+    out = StructType(
+        [f for f in bound.schema.fields if f.name != "map_body"]
+        + [
+            StructField("column_types", ArrayType(IntegerType())),
+            StructField("column_meta", ArrayType(IntegerType())),
+            StructField("null_bits", ArrayType(BooleanType())),
+        ]
+    )
+    return bound.mapInArrow(functools.partial(_attach_layouts, schema=to_arrow_schema(out)), out)
+
+
 def unsigned_flags(catalog: DataFrame) -> DataFrame:
     """Per table: ``array<boolean>`` by ordinal, true where the catalog type is unsigned."""
     per_table = catalog_by_table(catalog)
@@ -159,22 +221,22 @@ _EVENT_TYPE = {23: "INSERT", 30: "INSERT", 24: "UPDATE", 31: "UPDATE", 25: "DELE
 
 
 def _decode_rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    layouts = _Layouts()
     for batch in batches:
         d = batch.to_pydict()
         out: dict[str, list] = {k: [] for k in _DML_FIELDS}
         for i in range(batch.num_rows):
             code = d["type_code"][i]
+            name, pos = d["binlog_filename"][i], d["start_position"][i]
+            _, _, _, types, metas, _ = layouts(d["map_body"][i], name, pos)
             try:
-                inc_b, inc_a, rows = rowcodec.parse_rows(
-                    d["body"][i], code, d["column_types"][i], d["column_meta"][i], d["unsigned"][i]
-                )
+                inc_b, inc_a, rows = rowcodec.parse_rows(d["body"][i], code, types, metas, d["unsigned"][i])
             except (IndexError, ValueError, KeyError, struct_error) as e:
-                raise rowcodec.DecodeError(
-                    f"cannot decode rows in {_where(d['binlog_filename'][i], d['start_position'][i])}: {e}"
-                ) from e
+                raise rowcodec.DecodeError(f"cannot decode rows in {_where(name, pos)}: {e}") from e
             for k in ("binlog_filename", "start_position", "binlog_position", "binlog_timestamp", "table_id",
-                      "event_schema_name", "event_table_name", "column_types"):
+                      "event_schema_name", "event_table_name"):
                 out[k].append(d[k][i])
+            out["column_types"].append(types)
             out["event_type"].append(_EVENT_TYPE[code])
             out["included_before"].append(inc_b)
             out["included_after"].append(inc_a)
@@ -185,10 +247,11 @@ def _decode_rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterat
 def decode_row_events(bound: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Decode bound row events into images of JSON literal cells.
 
-    ``bound`` is :func:`attach_table_map` output carrying ``body``,
+    ``bound`` is :func:`bound_row_events` output carrying ``body``,
     ``binlog_position`` and ``binlog_timestamp``. The catalog, when given,
     supplies signedness; it has one row per column of the database, so the
-    planner broadcasts it instead of shuffling the events.
+    planner broadcasts it from its measured size instead of shuffling the
+    events (and falls back to a shuffle join if it ever outgrows the limit).
     """
     if catalog is not None:
         flags = unsigned_flags(catalog)
@@ -197,15 +260,14 @@ def decode_row_events(bound: DataFrame, catalog: DataFrame | None = None) -> Dat
         src = bound.withColumn("unsigned", F.lit(None).cast("array<boolean>"))
     cols = src.select(
         "binlog_filename", "start_position", "binlog_position", "binlog_timestamp", "type_code", "table_id",
-        "event_schema_name", "event_table_name", "column_types", "column_meta", "unsigned", "body",
+        "event_schema_name", "event_table_name", "map_body", "unsigned", "body",
     )
     return cols.mapInArrow(functools.partial(_decode_rows, schema=arrow_schema(DML_SCHEMA)), DML_SCHEMA)
 
 
-def dml_events(log: DataFrame, catalog: DataFrame | None = None, maps: DataFrame | None = None) -> DataFrame:
-    """Table maps → binding → row decoding, over a whole log."""
-    maps = maps if maps is not None else table_maps(log)
-    bound = attach_table_map(log, maps, keep=["binlog_position", "binlog_timestamp", "body"])
+def dml_events(log: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """Row events of a whole framed log, decoded (one narrow stage over the log)."""
+    bound = bound_row_events(log, keep=["binlog_position", "binlog_timestamp", "body"])
     return decode_row_events(bound, catalog)
 
 

@@ -20,6 +20,7 @@ from logtide.operators import decode, events, reports, schemas
 from logtide.plans import capture
 from logtide.plans.staged import standard_exclusions
 from logtide.session import cut_lineage, new_work_dir
+from logtide.sources.binlog import LOG_COLUMNS
 from logtide.sources.framing import check_file
 from logtide.sources.tables import read_table
 
@@ -38,7 +39,7 @@ def _catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_binlog_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _log(spark, base_dir)
+    return _log(spark, base_dir).select(*LOG_COLUMNS)
 
 
 def label_event_types_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,8 +55,7 @@ def table_maps_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attach_table_map_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = _log(spark, base_dir)
-    bound = decode.attach_table_map(log, decode.table_maps(log))
+    bound = decode.attach_table_map(_log(spark, base_dir))
     return bound.select(
         "binlog_filename", "start_position", "table_id", "map_start_position", "event_schema_name",
         "event_table_name", "column_types",
@@ -68,9 +68,8 @@ def detect_schema_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attach_schema_version_job(spark: SparkSession, base_dir: str) -> DataFrame:
     log = _log(spark, base_dir)
-    maps = cut_lineage(decode.table_maps(log))
-    bound = decode.attach_table_map(log, maps)
-    versions = schemas.detect_schema_changes(maps)
+    bound = decode.attach_table_map(log)
+    versions = schemas.detect_schema_changes(decode.table_maps(log))
     found = schemas.attach_schema_version(bound, versions)
     return found.select("binlog_filename", "start_position", "event_schema_name", "event_table_name", "schema_version")
 
@@ -102,8 +101,7 @@ def rows_as_json_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decode_json_column_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = _log(spark, base_dir)
-    bound = decode.attach_table_map(log, decode.table_maps(log), keep=["body"])
+    bound = decode.attach_table_map(_log(spark, base_dir), keep=["body"])
     return decode.decode_json_column(bound)
 
 
@@ -187,7 +185,7 @@ def typed_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def expand_transactions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from logtide.operators.payload import expand_transactions
 
-    return expand_transactions(_log(spark, base_dir))
+    return expand_transactions(_log(spark, base_dir)).select(*LOG_COLUMNS, "inner_ix")
 
 
 # ---------------------------------------------------------------- file checks

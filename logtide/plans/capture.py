@@ -5,8 +5,8 @@ so framing is sequential Python per file; every later step reads the table
 with column pruning instead of re-framing). From it:
 
 * table maps are decoded and versions detected per server and table;
-* row events are bound to their table map (as-of window per file and table
-  id), decoded, rendered as JSON, and given the version in force;
+* row events (bound to their table map while framing) are decoded in one
+  narrow stage, rendered as JSON, and given the version in force;
 * ids are dense per server in log order.
 
 An increment can start from a stored state (last position, last layout per
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from logtide.functions.names import file_suffix, log_base, order_key
 from logtide.operators import decode, ordering, schemas
 from logtide.session import cut_lineage, new_work_dir
-from logtide.sources.binlog import LOG_COLUMNS, read_binlog
+from logtide.sources.binlog import FRAMED_COLUMNS, read_binlog
 from logtide.sources.tables import read_table
 
 CHANGE_COLUMNS = [
@@ -113,8 +113,7 @@ def capture_changes(
     state = state or CaptureState()
     maps = maps if maps is not None else cut_lineage(decode.table_maps(log))
     versions = _seeded_versions(maps, state)
-    bound = decode.attach_table_map(log, maps, keep=["binlog_position", "binlog_timestamp", "body"])
-    dml = decode.decode_row_events(bound, catalog)
+    dml = decode.dml_events(log, catalog)
     known = versions.select("event_schema_name", "event_table_name", "schema_version")
     if state.versions is not None:
         known = known.unionByName(state.versions.select("event_schema_name", "event_table_name", "schema_version"))
@@ -196,10 +195,6 @@ def read_staged_versions(spark: SparkSession, staged_dir: str) -> DataFrame | No
     return spark.read.parquet(path) if _exists(spark, path) else None
 
 
-def log_columns(df: DataFrame) -> DataFrame:
-    return df.select(*LOG_COLUMNS)
-
-
 # ---------------------------------------------------------------- increments
 
 
@@ -269,5 +264,5 @@ def resume_capture(log: DataFrame, catalog: DataFrame | None, staged: str) -> Da
     )
     keyed = log.withColumn("log_base", base).join(stored, "log_base", "left")
     part2 = keyed.filter(F.col("_stop").isNull() | (order_key(F.col("file_seq"), F.col("start_position")) > F.col("_stop")))
-    stage_increment(spark, part2.select(*LOG_COLUMNS), catalog, staged, 1)
+    stage_increment(spark, part2.select(*FRAMED_COLUMNS), catalog, staged, 1)
     return staged_changes(spark, staged)

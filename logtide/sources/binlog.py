@@ -9,14 +9,14 @@ length-chained), streaming out Arrow batches of bounded size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions.names import FILE_NAME_PATTERN, file_suffix, last_path_segment
-from logtide.sources.framing import events_of_bytes
+from logtide.sources.framing import Event, TableMapBinder, events_of_bytes
 
 LOG_SCHEMA = (
     "binlog_filename string, start_position bigint, file_seq bigint, binlog_position bigint, "
@@ -34,7 +34,13 @@ LOG_COLUMNS = [
     "event_flags",
     "body",
 ]
-_ARROW_LOG = pa.schema(
+# Row events also carry the start and body of the table map bound to them while
+# framing (null on other events); decoding then needs no as-of shuffle.
+BINDING_SCHEMA = "map_position bigint, map_body binary"
+BINDING_COLUMNS = ["map_position", "map_body"]
+FRAMED_SCHEMA = f"{LOG_SCHEMA}, {BINDING_SCHEMA}"
+FRAMED_COLUMNS = LOG_COLUMNS + BINDING_COLUMNS
+_ARROW_FRAMED = pa.schema(
     [
         ("binlog_filename", pa.string()),
         ("start_position", pa.int64()),
@@ -46,23 +52,41 @@ _ARROW_LOG = pa.schema(
         ("event_length", pa.int64()),
         ("event_flags", pa.int32()),
         ("body", pa.binary()),
+        ("map_position", pa.int64()),
+        ("map_body", pa.binary()),
     ]
 )
 BATCH_EVENTS = 8192
 
 
+def framed_rows(name: str, seq: int, events: Iterable[Event]) -> Iterator[tuple]:
+    """One framed-log row per event of one file, row events bound to their table map."""
+    bind = TableMapBinder()
+    for ev in events:
+        map_position, map_body = bind(ev.start, ev.type_code, ev.body)
+        yield (
+            name, ev.start, seq, ev.end, ev.timestamp, ev.type_code, ev.server_id, ev.length, ev.flags, ev.body,
+            map_position, map_body,
+        )
+
+
+def _to_batch(cols: list[list]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, type=f.type) for c, f in zip(cols, _ARROW_FRAMED)], schema=_ARROW_FRAMED
+    )
+
+
 def frame_file(name: str, seq: int, data: bytes) -> Iterator[pa.RecordBatch]:
     """Arrow batches of one file's whole events."""
-    cols: list[list] = [[] for _ in LOG_COLUMNS]
-    for ev in events_of_bytes(data, name):
-        row = (name, ev.start, seq, ev.end, ev.timestamp, ev.type_code, ev.server_id, ev.length, ev.flags, ev.body)
+    cols: list[list] = [[] for _ in FRAMED_COLUMNS]
+    for row in framed_rows(name, seq, events_of_bytes(data, name)):
         for c, v in zip(cols, row):
             c.append(v)
         if len(cols[0]) >= BATCH_EVENTS:
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, _ARROW_LOG)], schema=_ARROW_LOG)
-            cols = [[] for _ in LOG_COLUMNS]
+            yield _to_batch(cols)
+            cols = [[] for _ in FRAMED_COLUMNS]
     if cols[0]:
-        yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, _ARROW_LOG)], schema=_ARROW_LOG)
+        yield _to_batch(cols)
 
 
 def _frame_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,10 +108,12 @@ def read_binlog(files: DataFrame) -> DataFrame:
     """One row per whole event of every binlog file in a binary-file listing.
 
     Fails the job on a binlog-named file without the magic; drops a partial
-    last event; strips checksums; keeps unknown event types.
+    last event; strips checksums; keeps unknown event types. Columns are
+    ``LOG_COLUMNS`` plus the table-map binding of row events
+    (``map_position``, ``map_body``).
     """
     named = binlog_file_rows(files).withColumn("_seq", file_suffix("_name")).select("_name", "_seq", "content")
-    return named.mapInArrow(_frame_batches, LOG_SCHEMA)
+    return named.mapInArrow(_frame_batches, FRAMED_SCHEMA)
 
 
 def read_binlog_dir(spark: SparkSession, path: str) -> DataFrame:

@@ -20,6 +20,8 @@ MAGIC = b"\xfebin"
 HEADER_LEN = 19
 FORMAT_DESCRIPTION = 15
 ROTATE = 4
+TABLE_MAP = 19
+ROW_EVENTS = frozenset({23, 24, 25, 30, 31, 32})
 CHECKSUM_LEN = 4
 CHECKSUM_CRC32 = 1
 _HEADER = struct.Struct("<IBIIIH")
@@ -92,6 +94,29 @@ def read_events(stream: io.RawIOBase | io.BufferedIOBase, name: str = "", verify
         pos += length
 
 
+class TableMapBinder:
+    """Binds row events to table maps while a file is read in order.
+
+    Called with each event's start, type code and body, it returns the start
+    and body of the latest earlier table map with the row event's table id
+    (``(None, None)`` for other events or when no map came first). A later
+    map with the same id replaces the earlier one, even for another table.
+    Binding here costs one dictionary lookup per event and spares every
+    later job an as-of shuffle of the row bodies; it holds one map per
+    table id in use, so its memory is bounded by the schema, not the file.
+    """
+
+    def __init__(self) -> None:
+        self._latest: dict[int, tuple[int, bytes]] = {}
+
+    def __call__(self, start: int, code: int, body: bytes) -> tuple[int | None, bytes | None]:
+        if code == TABLE_MAP:
+            self._latest[int.from_bytes(body[:6], "little")] = (start, body)
+        elif code in ROW_EVENTS:
+            return self._latest.get(int.from_bytes(body[:6], "little"), (None, None))
+        return None, None
+
+
 def events_of_bytes(data: bytes, name: str = "", verify: bool = False) -> Iterator[Event]:
     return read_events(io.BytesIO(data), name, verify)
 

@@ -178,7 +178,7 @@ def test_rows_as_json_and_json_cells(spark, log, catalog, written):
     upd = json.loads(out[pos["upd1"]])
     assert upd == [{"before": {"COLUMN_1": 1, "COLUMN_2": None, "COLUMN_3": None, "COLUMN_4": None, "COLUMN_5": 1},
                     "after": {"COLUMN_1": 1, "COLUMN_2": "x", "COLUMN_3": "0.07", "COLUMN_4": None, "COLUMN_5": None}}]
-    bound = decode.attach_table_map(log, decode.table_maps(log), keep=["body"])
+    bound = decode.attach_table_map(log, keep=["body"])
     cells = decode.decode_json_column(bound).collect()
     assert [(c.start_position, c.row_ix, c.image, c.ordinal, json.loads(c.json_text)) for c in cells] == [
         (pos["ins_json"], 1, "after", 6, {"a": 1, "b": "two"})
@@ -188,14 +188,14 @@ def test_rows_as_json_and_json_cells(spark, log, catalog, written):
 def test_rebound_table_id_and_versions(log, written):
     _, pos, _ = written
     maps = decode.table_maps(log)
-    bound = {r.start_position: r for r in decode.attach_table_map(log, maps).collect()}
+    bound = {r.start_position: r for r in decode.attach_table_map(log).collect()}
     assert bound[pos["ins_notes"]].map_start_position == pos["rebind"]
     versions = schemas.detect_schema_changes(maps).orderBy("schema_version").collect()
     items = [v for v in versions if v.event_table_name == "items"]
     # A, then B (added JSON column), then A again in the next file: three versions
     assert len(items) == 3
     assert {v.schema_version for v in items} >= {f"srv-bin.1000000.{pos['del1']}"}
-    attached = schemas.attach_schema_version(decode.attach_table_map(log, maps), schemas.detect_schema_changes(maps))
+    attached = schemas.attach_schema_version(decode.attach_table_map(log), schemas.detect_schema_changes(maps))
     got = {r.start_position: r.schema_version for r in attached.collect()}
     assert got[pos["del1"]] == f"srv-bin.1000000.{pos['del1']}"
     assert got[pos["upd1"]] == f"srv-bin.999999.{pos['ins1']}"
@@ -208,7 +208,9 @@ def test_missing_table_map_fails(spark):
     df = spark.createDataFrame([("file:/a/lone.000001", w.bytes())], "path string, content binary")
     log = read_binlog(df)
     with pytest.raises(Exception, match="without a table map in lone.000001 at"):
-        decode.attach_table_map(log, decode.table_maps(log)).collect()
+        decode.attach_table_map(log).collect()
+    with pytest.raises(Exception, match="without a table map in lone.000001 at"):
+        decode.dml_events(log).collect()
 
 
 def test_log_level_operators(log, catalog, written):

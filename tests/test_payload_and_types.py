@@ -71,6 +71,10 @@ def test_expand_compressed_transaction(spark):
     expanded = expand_transactions(log)
     rows = expanded.filter("inner_ix > 0").orderBy("inner_ix").collect()
     assert [(r.start_position, r.inner_ix, r.type_code) for r in rows] == [(at, 1, 19), (at, 2, 30)]
+    # the inner row event is bound to the table map inside the same payload
+    dml = decode.dml_events(expanded).collect()
+    assert [(r.event_schema_name, r.event_table_name, r.event_type) for r in dml] == [("db", "t", "INSERT")]
+    assert [list(r.after) for r in dml[0].rows] == [["7"], ["8"]]
 
 
 def test_typed_rows(spark):
