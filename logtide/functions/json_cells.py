@@ -35,23 +35,38 @@ def cell_json(raw: Column, typed: Column, key: Column) -> Column:
     ).otherwise(F.element_at(raw, key))
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` evaluated once.
+
+    A lambda body is re-evaluated for every element it is applied to, and
+    expressions inside it are not shared; passing ``value`` in as a bound
+    variable (a one-element ``transform``) keeps a costly parse, such as an
+    image's JSON, from being repeated for every cell read from it.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def rename_image(image: Column, names: Column, ordinals: Column) -> Column:
     """Rekey an image from ``COLUMN_<ordinal>`` to the matching name.
 
     Keys follow ``names`` in order, each valued by cell ``COLUMN_<ordinals[i]>``;
     missing cells become null and surplus cells are dropped. A null image
-    stays null.
+    stays null. The image is parsed once, not once per column.
     """
     raw, typed = image_cells(image)
-    pairs = F.transform(
-        F.arrays_zip(names.alias("n"), ordinals.alias("o")),
-        lambda z: F.concat(
-            json_string(z["n"]),
-            F.lit(":"),
-            cell_json(raw, typed, F.concat(F.lit("COLUMN_"), z["o"].cast("string"))),
-        ),
-    )
-    return F.when(image.isNull(), F.lit(None)).otherwise(F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}")))
+
+    def build(cells: Column) -> Column:
+        pairs = F.transform(
+            F.arrays_zip(names.alias("n"), ordinals.alias("o")),
+            lambda z: F.concat(
+                json_string(z["n"]),
+                F.lit(":"),
+                cell_json(cells["raw"], cells["typed"], F.concat(F.lit("COLUMN_"), z["o"].cast("string"))),
+            ),
+        )
+        return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+
+    return F.when(image.isNull(), F.lit(None)).otherwise(let(F.struct(raw.alias("raw"), typed.alias("typed")), build))
 
 
 def positional_image(cells: Column) -> Column:
