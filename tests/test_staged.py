@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,3 +149,23 @@ def test_export_staged_writes_all_outputs(spark, data_root, tmp_path):
     assert (tmp_path / "export" / sinks.DONE_MARKER).exists()
     first_row = next(p for p in (tmp_path / "export" / sinks.MANIFEST_DIR).iterdir() if p.name.endswith(".csv"))
     assert first_row.read_text().splitlines()[0].startswith("binlog_filename,event_schema_name")
+
+
+def test_single_file_sinks_ignore_session_file_cap(spark, data_root, tmp_path):
+    from logtide.plans import sinks
+
+    base = f"{data_root}/sf0.01"
+    manifest = jobs.events_manifest_job(spark, base)
+    assert manifest.count() > 2
+    out = str(tmp_path / "export")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    try:
+        sinks.write_manifest(manifest, out)
+        sinks.write_stats(jobs.lag_by_table_job(spark, base), out)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    for folder in (sinks.MANIFEST_DIR, sinks.STATS_DIR):
+        parts = [p for p in os.listdir(os.path.join(out, folder)) if p.startswith("part-")]
+        assert len(parts) == 1, (folder, parts)
+    back = sinks.read_manifest(spark, out, manifest.schema)
+    assert back.count() == manifest.count()
