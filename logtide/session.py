@@ -45,6 +45,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder (survives executor loss)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as a Parquet table in the shared folder and read it back.
+
+    The table survives executor loss like a checkpoint, but ``df`` is
+    computed once: a reliable RDD checkpoint of an uncached plan runs it a
+    second time to write the checkpoint files. Readers also get column
+    pruning and filter pushdown on the materialized rows.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, "cut")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
