@@ -203,7 +203,8 @@ def _check_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterat
         contents = b.column("content")
         for i, path in enumerate(paths):
             name = path.rsplit("/", 1)[-1]
-            chk = check_file(contents[i].as_py(), name)
+            buf = contents[i].as_buffer()
+            chk = check_file(pa.BufferReader(buf), buf.size, name)
             for k, v in zip(schema.names, (path, name, chk.status, chk.event_count, chk.last_good_position, chk.crc32, chk.rotate_target)):
                 out[k].append(v)
         yield arrow_batch(out, schema)

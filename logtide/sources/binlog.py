@@ -10,13 +10,14 @@ length-chained), streaming out Arrow batches of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions.names import FILE_NAME_PATTERN, file_suffix, last_path_segment
-from logtide.sources.framing import Event, TableMapBinder, events_of_bytes
+from logtide.sources.framing import Event, TableMapBinder, read_events
 
 LOG_SCHEMA = (
     "binlog_filename string, start_position bigint, file_seq bigint, binlog_position bigint, "
@@ -76,10 +77,10 @@ def _to_batch(cols: list[list]) -> pa.RecordBatch:
     )
 
 
-def frame_file(name: str, seq: int, data: bytes) -> Iterator[pa.RecordBatch]:
-    """Arrow batches of one file's whole events."""
+def frame_file(name: str, seq: int, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of one file's whole events, read from ``stream``."""
     cols: list[list] = [[] for _ in FRAMED_COLUMNS]
-    for row in framed_rows(name, seq, events_of_bytes(data, name)):
+    for row in framed_rows(name, seq, read_events(stream, name)):
         for c, v in zip(cols, row):
             c.append(v)
         if len(cols[0]) >= BATCH_EVENTS:
@@ -95,7 +96,10 @@ def _frame_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         seqs = batch.column("_seq").to_pylist()
         contents = batch.column("content")
         for i in range(batch.num_rows):
-            yield from frame_file(names[i], seqs[i], contents[i].as_py())
+            # Read events straight out of the Arrow buffer: a binlog can be a
+            # gigabyte, and copying it into a Python bytes object would double
+            # the task's memory.
+            yield from frame_file(names[i], seqs[i], pa.BufferReader(contents[i].as_buffer()))
 
 
 def binlog_file_rows(files: DataFrame) -> DataFrame:

@@ -130,12 +130,14 @@ class FileCheck:
     rotate_target: str | None
 
 
-def check_file(data: bytes, name: str = "") -> FileCheck:
-    """Walk a file's events: magic, whole events, checksums and its final Rotate."""
-    if data[:4] != MAGIC:
+def check_file(stream: io.RawIOBase | io.BufferedIOBase, size: int, name: str = "") -> FileCheck:
+    """Walk a file's events read from ``stream`` (``size`` bytes long): magic,
+    whole events, checksums and its final Rotate."""
+    if stream.read(4) != MAGIC:
         return FileCheck("bad_magic", None, None, False, None)
+    stream.seek(0)
     count, last, bad_crc, crc, target = 0, 4, False, False, None
-    for ev in events_of_bytes(data, name, verify=True):
+    for ev in read_events(stream, name, verify=True):
         count += 1
         last = ev.end
         if ev.type_code == FORMAT_DESCRIPTION:
@@ -143,7 +145,7 @@ def check_file(data: bytes, name: str = "") -> FileCheck:
         if ev.checksum_ok is False:
             bad_crc = True
         target = ev.body[8:].decode("utf-8", "replace") if ev.type_code == ROTATE else None
-    if last != len(data):
+    if last != size:
         status = "truncated"
     elif bad_crc:
         status = "bad_checksum"
