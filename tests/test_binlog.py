@@ -12,6 +12,7 @@ import binlog_writer as bw
 from logtide.operators import decode, events, schemas
 from logtide.plans import binlog_jobs, capture
 from logtide.sources.binlog import read_binlog
+from logtide.sources.framing import TableMapBinder
 
 U = bytes.fromhex("3e11fa4771ca11e19e33c80aa9429562")
 U_TEXT = "3e11fa47-71ca-11e1-9e33-c80aa9429562"
@@ -141,6 +142,30 @@ def test_framing(log, written):
     assert {r.file_seq for r in got.values()} == {999999, 1000000, 1}
 
 
+def test_table_map_binder():
+    bind = TableMapBinder()
+
+    def tid(n: int) -> bytes:
+        return n.to_bytes(6, "little")
+
+    assert bind(4, 30, tid(7) + b"row") == (None, None)  # no map yet
+    assert bind(10, 19, tid(7) + b"map-a") == (None, None)
+    assert bind(20, 19, tid(8) + b"map-b") == (None, None)
+    assert bind(30, 30, tid(7) + b"row") == (10, tid(7) + b"map-a")
+    assert bind(40, 25, tid(8) + b"row") == (20, tid(8) + b"map-b")
+    assert bind(50, 2, tid(7) + b"query") == (None, None)  # only row events are bound
+    assert bind(60, 19, tid(7) + b"map-c") == (None, None)  # id 7 rebound
+    assert bind(70, 24, tid(7) + b"row") == (60, tid(7) + b"map-c")
+
+
+def test_read_binlog_binds_row_events(log, written):
+    _, pos, _ = written
+    got = {(r.binlog_filename, r.start_position): r for r in log.filter("type_code in (23, 24, 25, 30, 31, 32)").collect()}
+    ins = got[("srv-bin.999999", pos["ins_notes"])]
+    assert ins.map_position == pos["rebind"] and ins.map_body is not None
+    assert all(r.map_position is None for r in log.filter("type_code not in (23, 24, 25, 30, 31, 32)").collect())
+
+
 def test_bad_magic_fails(spark):
     df = spark.createDataFrame([("file:/x/bad.000001", b"not a binlog")], "path string, content binary")
     with pytest.raises(Exception, match="bad magic"):
