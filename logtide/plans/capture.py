@@ -114,26 +114,28 @@ def capture_changes(
     maps = maps if maps is not None else cut_lineage(decode.table_maps(log))
     versions = _seeded_versions(maps, state)
     dml = decode.dml_events(log, catalog)
+    # Decoding is the costly step; materialize the rendered rows once so the
+    # version lookup (which also reads each table's last position) and the
+    # numbering (which reads its input twice) scan Parquet instead of decoding again.
+    rendered = cut_lineage(
+        dml.select(
+            "binlog_filename",
+            "start_position",
+            "binlog_position",
+            "binlog_timestamp",
+            seconds_to_ntz(F.col("binlog_timestamp")).alias("binlog_timestamp_fmt"),
+            "event_schema_name",
+            "event_table_name",
+            "event_type",
+            F.size("rows").cast("int").alias("event_row_count"),
+            decode.rows_as_json(dml).alias("event_rows"),
+        )
+    )
     known = versions.select("event_schema_name", "event_table_name", "schema_version")
     if state.versions is not None:
         known = known.unionByName(state.versions.select("event_schema_name", "event_table_name", "schema_version"))
-    with_version = schemas.attach_schema_version(dml, known)
-    rendered = with_version.select(
-        "binlog_filename",
-        "start_position",
-        "binlog_position",
-        "binlog_timestamp",
-        seconds_to_ntz(F.col("binlog_timestamp")).alias("binlog_timestamp_fmt"),
-        "event_schema_name",
-        "event_table_name",
-        "event_type",
-        "schema_version",
-        F.size("rows").cast("int").alias("event_row_count"),
-        decode.rows_as_json(with_version).alias("event_rows"),
-    )
-    # Decoding is the costly step; materialize it once so numbering (which reads its
-    # input twice) and every later consumer reuse the decoded rows.
-    numbered = ordering.assign_sequence(cut_lineage(rendered), out="id", order_cols=("start_position",))
+    with_version = schemas.attach_schema_version(rendered, known)
+    numbered = ordering.assign_sequence(with_version, out="id", order_cols=("start_position",))
     if state.last_ids is not None:
         offsets = state.last_ids.select("log_base", F.col("last_id").alias("_off"))
         numbered = (
