@@ -68,7 +68,7 @@ def detect_schema_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attach_schema_version_job(spark: SparkSession, base_dir: str) -> DataFrame:
     log = _log(spark, base_dir)
-    bound = decode.attach_table_map(log)
+    bound = decode.bound_row_events(log)  # names and positions only: no layout parsing
     versions = schemas.detect_schema_changes(decode.table_maps(log))
     found = schemas.attach_schema_version(bound, versions)
     return found.select("binlog_filename", "start_position", "event_schema_name", "event_table_name", "schema_version")
