@@ -26,9 +26,10 @@ from logtide.functions.arrow import arrow_schema, batch as arrow_batch
 from logtide.functions.bytes import le_uint, text, u8
 from logtide.functions.json_cells import json_array, positional_image, update_pair
 from logtide.operators.schemas import TABLE_KEYS, catalog_by_table
+from logtide.sources.framing import ROW_EVENTS, TABLE_MAP
 
-ROW_EVENT_CODES = [23, 24, 25, 30, 31, 32]
-TABLE_MAP_CODE = 19
+ROW_EVENT_CODES = sorted(ROW_EVENTS)
+TABLE_MAP_CODE = TABLE_MAP
 
 MAPS_SCHEMA = (
     "binlog_filename string, start_position bigint, binlog_position bigint, binlog_timestamp bigint, "
