@@ -155,13 +155,26 @@ def stage_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def events_manifest_from_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Which tables changed in each file, over what range and by how many rows, from the files."""
-    changes, _ = capture.capture_changes(_log(spark, base_dir), _catalog(spark, base_dir))
-    kept = standard_exclusions(changes)
+    """Which tables changed in each file, over what range and by how many rows, from the files.
+
+    The changes are the captured row events after the standard exclusions,
+    renumbered per server. Every decoded row event is a captured change (its
+    bound map precedes it, so a schema version is always in force), and a
+    row count does not depend on signedness, so only the narrow columns of
+    the decoded events are materialized: no JSON rendering, version lookup
+    or catalog read.
+    """
     from logtide.operators.ordering import assign_sequence
 
-    renumbered = assign_sequence(kept.drop("id"), out="id", order_cols=("binlog_position",))
-    m = renumbered.groupBy(*reports.MANIFEST_KEYS).agg(
+    dml = decode.dml_events(_log(spark, base_dir))
+    changes = cut_lineage(
+        dml.select(
+            "binlog_filename", "binlog_position", "binlog_timestamp", "event_schema_name", "event_table_name",
+            F.size("rows").cast("int").alias("event_row_count"),
+        )
+    )
+    renumbered = assign_sequence(standard_exclusions(changes), out="id", order_cols=("binlog_position",))
+    return renumbered.groupBy(*reports.MANIFEST_KEYS).agg(
         F.min("id").alias("first_seq_id"),
         F.max("id").alias("last_seq_id"),
         F.min("binlog_position").alias("min_binlog_position"),
@@ -170,7 +183,6 @@ def events_manifest_from_files_job(spark: SparkSession, base_dir: str) -> DataFr
         F.max("binlog_timestamp").alias("max_binlog_timestamp"),
         F.sum(F.col("event_row_count").cast("bigint")).alias("total_event_row_count"),
     )
-    return m
 
 
 def typed_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -292,3 +292,24 @@ def test_capture_is_dense_and_resumable(spark, log, catalog, tmp_path):
     staged = str(tmp_path / "twice")
     first = capture.stage_changes(log, catalog, staged).count()
     assert capture.stage_changes(log, catalog, staged).count() == first == len(full)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_manifest_from_files_matches_full_capture(spark, data_root, folder):
+    from logtide.operators import ordering, reports
+    from logtide.plans.staged import standard_exclusions
+
+    base = f"{data_root}/{folder}"
+    changes, _ = capture.capture_changes(capture.log_of_tables(spark, base), binlog_jobs._catalog(spark, base))
+    kept = standard_exclusions(changes.withColumn("inserted_at", F.current_timestamp().cast("timestamp_ntz")))
+    renumbered = ordering.assign_sequence(kept.drop("id"), out="id", order_cols=("binlog_position",))
+    cols = [
+        "binlog_filename", "event_schema_name", "event_table_name", "first_seq_id", "last_seq_id",
+        "min_binlog_position", "max_binlog_position", "min_binlog_timestamp", "max_binlog_timestamp",
+        "total_event_row_count",
+    ]
+    expect = reports.events_manifest(renumbered).select(*cols)
+    got = binlog_jobs.events_manifest_from_files_job(spark, base)
+    assert got.columns == cols
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expect.collect()))
+    assert got.count() > 0
