@@ -157,13 +157,18 @@ def transaction_spans(log: DataFrame) -> DataFrame:
 
 
 def transaction_sizes(log: DataFrame, dml: DataFrame) -> DataFrame:
-    """Per GTID transaction: events, row events, changed rows, tables and commit."""
+    """Per GTID transaction: events, row events, changed rows, tables and commit.
+
+    ``dml`` is decoded row events with ``rows``, or just their
+    ``event_row_count`` (enough here, and much narrower to materialize).
+    """
     narrow = log.select("binlog_filename", "start_position", "type_code", "body")
     spans = transaction_spans(narrow).filter(F.col("span_code") == GTID)
+    row_count = F.col("event_row_count") if "event_row_count" in dml.columns else F.size("rows")
     per_row = dml.select(
         "binlog_filename",
         "start_position",
-        F.size("rows").cast("long").alias("_rows"),
+        row_count.cast("long").alias("_rows"),
         F.concat(F.col("event_schema_name"), F.lit("."), F.col("event_table_name")).alias("_table"),
     )
     joined = spans.join(per_row, ["binlog_filename", "start_position"], "left")

@@ -118,8 +118,16 @@ def transaction_markers_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def transaction_sizes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per GTID transaction sizes; row counts need no catalog, so only they are decoded and kept."""
     log = _log(spark, base_dir)
-    return events.transaction_sizes(log, cut_lineage(decode.dml_events(log, _catalog(spark, base_dir))))
+    dml = decode.dml_events(log)
+    counts = cut_lineage(
+        dml.select(
+            "binlog_filename", "start_position", "event_schema_name", "event_table_name",
+            F.size("rows").cast("int").alias("event_row_count"),
+        )
+    )
+    return events.transaction_sizes(log, counts)
 
 
 def log_file_info_job(spark: SparkSession, base_dir: str) -> DataFrame:
