@@ -96,9 +96,13 @@ def gtid_text(body: Column) -> Column:
     return F.concat(uuid_text(body, 1), F.lit(":"), le_uint(body, 17, 8).cast("string"))
 
 
-def _current_gtid(log: DataFrame) -> Column:
-    """Per event, the GTID of the latest earlier GTID event of its file (null after an anonymous one)."""
-    marker = F.when(F.col("type_code") == GTID, F.struct(gtid_text(F.col("body")).alias("g"))).when(
+def _current_gtid(gtid: Column) -> Column:
+    """Per event, the GTID of the latest earlier GTID event of its file (null after an anonymous one).
+
+    ``gtid`` is the event's own GTID text (null on other events), read before
+    the window so that no event body travels through it.
+    """
+    marker = F.when(F.col("type_code") == GTID, F.struct(gtid.alias("g"))).when(
         F.col("type_code") == ANONYMOUS_GTID, F.struct(F.lit(None).cast("string").alias("g"))
     )
     w = Window.partitionBy("binlog_filename").orderBy("start_position").rowsBetween(Window.unboundedPreceding, 0)
@@ -106,14 +110,20 @@ def _current_gtid(log: DataFrame) -> Column:
 
 
 def ddl_statements(log: DataFrame) -> DataFrame:
-    """Schema-changing statements with the GTID of their transaction."""
-    narrow = log.filter(F.col("type_code").isin(QUERY, GTID, ANONYMOUS_GTID)).select(
-        "binlog_filename", "start_position", "type_code", "body"
+    """Schema-changing statements with the GTID of their transaction.
+
+    Statements are parsed where they are read; only positions, codes and
+    GTID text go through the per-file window that finds each one's GTID.
+    """
+    own = F.when(F.col("type_code") == GTID, gtid_text(F.col("body")))
+    markers = log.filter(F.col("type_code").isin(QUERY, GTID, ANONYMOUS_GTID)).select(
+        "binlog_filename", "start_position", "type_code", own.alias("_g")
     )
-    tagged = narrow.withColumn("gtid", _current_gtid(narrow))
-    stmts = statement_events(tagged.filter(F.col("type_code") == QUERY)).filter(F.col("statement").rlike(_DDL_PATTERN))
-    gtids = tagged.select("binlog_filename", "start_position", "gtid")
-    return stmts.join(gtids, ["binlog_filename", "start_position"], "inner").select(
+    gtids = markers.withColumn("gtid", _current_gtid(F.col("_g"))).filter(F.col("type_code") == QUERY)
+    queries = log.filter(F.col("type_code") == QUERY).select("binlog_filename", "start_position", "type_code", "body")
+    stmts = statement_events(queries).filter(F.col("statement").rlike(_DDL_PATTERN))
+    keyed = gtids.select("binlog_filename", "start_position", "gtid")
+    return stmts.join(keyed, ["binlog_filename", "start_position"], "inner").select(
         "binlog_filename", "start_position", "default_schema", "statement", "gtid"
     )
 
@@ -161,8 +171,11 @@ def transaction_sizes(log: DataFrame, dml: DataFrame) -> DataFrame:
 
     ``dml`` is decoded row events with ``rows``, or just their
     ``event_row_count`` (enough here, and much narrower to materialize).
+    The GTID text is read before the per-file span window, so event bodies
+    are not shuffled; a span holds exactly one GTID event, its first.
     """
-    narrow = log.select("binlog_filename", "start_position", "type_code", "body")
+    gtid = F.when(F.col("type_code") == GTID, gtid_text(F.col("body")))
+    narrow = log.select("binlog_filename", "start_position", "type_code", gtid.alias("_gtid"))
     spans = transaction_spans(narrow).filter(F.col("span_code") == GTID)
     row_count = F.col("event_row_count") if "event_row_count" in dml.columns else F.size("rows")
     per_row = dml.select(
@@ -173,17 +186,15 @@ def transaction_sizes(log: DataFrame, dml: DataFrame) -> DataFrame:
     )
     joined = spans.join(per_row, ["binlog_filename", "start_position"], "left")
     is_row = F.col("type_code").isin(ROW_EVENT_CODES)
-    heads = joined.filter(F.col("type_code") == GTID).select(
-        "binlog_filename", F.col("start_position").alias("span_start"), gtid_text(F.col("body")).alias("gtid")
-    )
     sizes = joined.groupBy("binlog_filename", "span_start").agg(
+        F.max(F.when(F.col("start_position") == F.col("span_start"), F.col("_gtid"))).alias("gtid"),
         F.count(F.lit(1)).cast("int").alias("event_count"),
         F.sum(is_row.cast("int")).cast("int").alias("row_events"),
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("changed_rows"),
         F.count_distinct(F.when(is_row, F.col("_table"))).cast("int").alias("table_count"),
         F.max((F.col("type_code") == XID).cast("int")).alias("_xid"),
     )
-    return heads.join(sizes, ["binlog_filename", "span_start"], "inner").select(
+    return sizes.select(
         "binlog_filename",
         F.col("span_start").alias("start_position"),
         "gtid",
