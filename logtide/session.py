@@ -8,7 +8,6 @@ of its own, so tests and laptops work without configuration.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,11 +36,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the shared root for one job run."""
-    path = f"{checkpoint_root(spark)}/logtide/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new, uniquely named folder under the shared root for one job run.
+
+    Whoever writes there creates it, so that the path may lie in any file system.
+    """
+    return f"{checkpoint_root(spark)}/logtide/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
