@@ -14,6 +14,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,44 +30,47 @@ from logtide.session import cut_lineage, new_work_dir
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = "\t\r\v\f\x1c\x1d\x1e\x1f\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
 #: Encoded pieces that a Python worker keeps.
-_CACHE_PIECES = 400_000
+_CACHE_PIECES = 1_000_000
 _SEQUENCES_PER_BATCH = 256
 
 
+class _Pieces(dict):
+    """The ids of text pieces, encoded when first asked for."""
+
+    def __init__(self, tokenizer, code: str):
+        self.split, self.merge, self.code = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize, code
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = array(self.code, [token.id for word, _ in self.split(piece) for token in self.merge(word)]).tobytes()
+        self[piece] = ids
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
     The tokenizer's own splitting never joins a character with white space
     after it, so the ids of a text are those of its pieces, cut before white
     space. Most pieces repeat, and encoding is far slower than a look-up.
-    Texts with tabs or rarer white space are encoded whole.
+    Texts with tabs, rarer white space or special tokens are encoded whole.
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def _encoded(self, texts: list[str]) -> Iterator[bytes]:
-        for x in self.tokenizer.encode_batch(texts, add_special_tokens=False):
-            yield np.array(x.ids, self.dtype).tobytes()
+        small = self.tokenizer.get_vocab_size() <= 1 << 16
+        self.dtype = np.dtype("u2" if small else "u4")
+        self.known = _Pieces(self.tokenizer, "H" if small else "I")
+        self.whole = [*_OTHER_SPACE, *(x.content for x in self.tokenizer.get_added_tokens_decoder().values())]
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, one after another as ``dtype``."""
-        if any(c in text for c in _OTHER_SPACE):
-            return next(self._encoded([text]))
-        pieces = _PIECE.findall(text)
-        new = list(set(pieces).difference(self.known))
-        if len(self.known) + len(new) > _CACHE_PIECES:
+        if any(x in text for x in self.whole):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        if len(self.known) > _CACHE_PIECES:
             self.known.clear()
-            new = list(set(pieces))
-        for first in range(0, len(new), 10_000):
-            part = new[first : first + 10_000]
-            self.known.update(zip(part, self._encoded(part), strict=True))
-        return b"".join(map(self.known.__getitem__, pieces))
+        return b"".join(map(self.known.__getitem__, _PIECE.findall(text)))
 
 
 _encoders: dict[str, PieceEncoder] = {}
