@@ -27,15 +27,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.buffers import CHUNK_BYTES, text_chunks
+from logtide.llm.buffers import text_chunks
 from logtide.session import cut_lineage
 
 _GRAM = 12
+_PIECE_BYTES = 1 << 20
 #: Contexts that are merged together, on average, and bytes of suffixes that a task sorts at a time.
 _MERGE_ROWS = 20_000
 _RUN_BYTES = 16 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
-_ANCHORS = "doc_id long, text_hash long, anchor int, first int, last int, core long, context long"
+_ANCHORS = "doc_id long, text_hash long, core long, context long, before int, after int, anchors array<int>"
 _RUNS = "part int, core array<long>, context array<long>, shared array<int>, rest array<binary>, left array<binary>"
 _SHARED = "core long, context long, before int, after int"
 
@@ -187,30 +188,37 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """The bytes of each text covered by a string of ``length`` bytes that also starts elsewhere.
 
     ``docs`` has ``doc_id``, ``text_hash`` and ``text``. Returns the first two
-    and ``spans``, an array of ``start`` and ``end``, for texts that have any;
-    spans can overlap.
+    and ``spans`` for texts that have any: ``anchors``, and how many bytes to
+    remove ``before`` and ``after`` each of them. What they cover can overlap.
     """
     core = max(length // 3, _GRAM)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for data, at in text_chunks(batch.column("text")):
+            for data, at in text_chunks(batch.column("text"), _PIECE_BYTES):
                 # A text longer than a piece is cut into pieces that share all but one byte of a window.
-                for begin in range(0, max(1, len(data) - length + 1), CHUNK_BYTES * 2):
-                    own = data[begin : begin + CHUNK_BYTES * 2 + length - 1]
+                for begin in range(0, max(1, len(data) - length + 1), _PIECE_BYTES):
+                    own = data[begin : begin + _PIECE_BYTES + length - 1]
                     row, *places, a, b = find_anchors(own, at if len(at) > 2 else np.array([0, len(own)]), length, core)
                     if len(row):
-                        ids = [batch.column(x).take(pa.array(row + done)) for x in ("doc_id", "text_hash")]
-                        places = [pa.array((x + begin).astype(np.int32)) for x in places]
-                        yield pa.record_batch([*ids, *places, pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["doc_id", "text_hash", "anchor", "first", "last", "core", "context"])
+                        # A text that repeats itself has the same context again and again; it takes one row.
+                        order = np.lexsort((b, a, row))
+                        row, a, b, anchor, first, last = (x[order] for x in (row, a, b, *places))
+                        new = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
+                        positions = pa.ListArray.from_arrays(np.append(new, len(row)).astype(np.int32), pa.array((anchor + begin).astype(np.int32)))
+                        ids = [batch.column(x).take(pa.array(row[new] + done)) for x in ("doc_id", "text_hash")]
+                        hashes = [pa.array(x[new].view(np.int64)) for x in (a, b)]
+                        sides = [pa.array(x[new].astype(np.int32)) for x in (anchor - first, last + length - anchor)]
+                        yield pa.record_batch([*ids, *hashes, *sides, positions], ["doc_id", "text_hash", "core", "context", "before", "after", "anchors"])
                     if len(at) > 2:
                         break
                 done += len(at) - 1
 
     found = cut_lineage(docs.where(F.octet_length("text") >= length).select("doc_id", "text_hash", "text").mapInArrow(anchors, _ANCHORS))
-    own = ("doc_id", "text_hash", "anchor", "first", "last")
-    contexts = cut_lineage(found.groupBy("core", "context").agg(F.count("*").alias("n"), *(F.first(x).alias(x) for x in own)))
+    own = ("doc_id", "text_hash", "anchor", "before", "after")
+    places = found.select("*", F.size("anchors").alias("n"), F.col("anchors")[0].alias("anchor"))
+    contexts = cut_lineage(places.groupBy("core", "context").agg(F.sum("n").alias("n"), *(F.first(x).alias(x) for x in own)))
     mixed = contexts.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
     mixed = cut_lineage(contexts.join(mixed, "core", "left_semi").select("core", "context", *own))
     parts = max(1, -(-mixed.count() // _MERGE_ROWS))
@@ -231,8 +239,8 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
             for text, of in zip(batch.column("text"), batch.column("contexts"), strict=True):
                 data = text.as_buffer()
                 for x in of.as_py():
-                    suffix = data[x["anchor"] : x["last"] + length].to_pybytes()
-                    left = data[x["first"] : x["anchor"]].to_pybytes()
+                    suffix = data[x["anchor"] : x["anchor"] + x["after"]].to_pybytes()
+                    left = data[x["anchor"] - x["before"] : x["anchor"]].to_pybytes()
                     waiting.setdefault(x["core"] % parts, []).append((suffix, left, x["core"], x["context"]))
                     size += len(suffix) + len(left) + 200
                 if size > _RUN_BYTES:
@@ -251,15 +259,14 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         return pa.table([key("core"), key("context"), pa.array(before[some], pa.int32()), pa.array(reach[some], pa.int32())], ["core", "context", "before", "after"])
 
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "text")
-    wanted = mixed.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("core", "context", "anchor", "first", "last")).alias("contexts"))
+    wanted = mixed.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("core", "context", "anchor", "before", "after")).alias("contexts"))
     same = wanted["doc_id"].eqNullSafe(texts["id"]) & (wanted["text_hash"] == texts["hash"])
     partly = wanted.join(texts, same).select("text", "contexts").mapInArrow(runs, _RUNS)
     partly = cut_lineage(partly.groupBy("part").applyInArrow(merge, _SHARED))
-    whole = contexts.where("n > 1").select("core", "context", (F.col("anchor") - F.col("first")).alias("before"), (F.col("last") + length - F.col("anchor")).alias("after"))
+    whole = contexts.where("n > 1").select("core", "context", "before", "after")
     repeats = whole.union(partly).groupBy("core", "context").agg(F.max("before").alias("before"), F.max("after").alias("after"))
-    spans = found.select("doc_id", "text_hash", "anchor", "core", "context").join(repeats, ["core", "context"])
-    span = F.struct((F.col("anchor") - F.col("before")).alias("start"), (F.col("anchor") + F.col("after")).alias("end"))
-    return spans.groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("spans"))
+    spans = found.select("doc_id", "text_hash", "anchors", "core", "context").join(repeats, ["core", "context"])
+    return spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("anchors", "before", "after")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -279,7 +286,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         found = []
         for text, own in zip(texts, spans, strict=True):
             text, kept, at, n = text.as_buffer().to_pybytes(), [], 0, 0
-            for start, end in sorted((x["start"], x["end"]) for x in own.as_py() or ()):
+            for start, end in sorted({(k - x["before"], k + x["after"]) for x in own.as_py() or () for k in x["anchors"]}):
                 n += start > at or not n
                 kept.append(text[at:start])
                 at = max(at, end)
