@@ -12,10 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Without these, text over 20 million characters would silently parse to null.
+_JSON_OPTIONS = {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}
 _RAW = "map<string,string>"
 _TYPED = "map<string,variant>"
 
 
+def parse_json(text: Column, kind: str) -> Column:
+    """``text`` parsed as ``kind``, whatever its length; text that does not parse fails the job."""
+    return F.from_json(text, kind, _JSON_OPTIONS)
+
+
 def json_string(text: Column) -> Column:
     """``text`` as a quoted, escaped JSON string literal."""
     arr = F.to_json(F.array(text))
@@ -24,7 +31,7 @@ def json_string(text: Column) -> Column:
 
 def image_cells(image: Column) -> tuple[Column, Column]:
     """Parse an image object into (raw text map, typed variant map)."""
-    return F.from_json(image, _RAW), F.from_json(image, _TYPED)
+    return parse_json(image, _RAW), parse_json(image, _TYPED)
 
 
 def cell_json(raw: Column, typed: Column, key: Column) -> Column:

@@ -22,7 +22,7 @@ DEFAULT_BUCKET_BITS = 20
 def _merge_pass(df: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(first, last)
     prev_max = F.max(last).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when(prev_max.isNull() | (F.col(first) > prev_max + 1), 1).otherwise(0)
+    starts = F.when(prev_max.isNull() | (F.col(first) - 1 > prev_max), 1).otherwise(0)
     islands = df.withColumn("_island", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return islands.groupBy(*keys, "_island").agg(F.min(first).alias(first), F.max(last).alias(last)).drop("_island")
 
@@ -62,7 +62,8 @@ def range_lookup(
     dropped; range columns other than the keys are appended.
     """
     pmax = points.groupBy(*keys).agg(F.max(point).alias("_pmax"))
-    top = F.coalesce(F.col(hi) - (0 if hi_inclusive else 1), F.col("_pmax"))
+    # No bucket beyond the last point is of use, however far a range reaches.
+    top = F.least(F.col(hi) - (0 if hi_inclusive else 1), F.col("_pmax"))
     lo_bucket = F.shiftright(F.col(lo), bucket_bits)
     spread = (
         ranges.join(pmax, list(keys), "inner")

@@ -212,7 +212,7 @@ def expand_transactions_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 _CHECK_SCHEMA = (
     "path string, name string, status string, event_count bigint, last_good_position bigint, "
-    "crc32 boolean, rotate_target string"
+    "crc32 boolean, rotate_target string, ends_with_rotate boolean"
 )
 
 
@@ -225,7 +225,7 @@ def _check_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterat
             name = path.rsplit("/", 1)[-1]
             buf = contents[i].as_buffer()
             chk = check_file(pa.BufferReader(buf), buf.size, name)
-            for k, v in zip(schema.names, (path, name, chk.status, chk.event_count, chk.last_good_position, chk.crc32, chk.rotate_target)):
+            for k, v in zip(schema.names, (path, name, chk.status, chk.event_count, chk.last_good_position, chk.crc32, chk.rotate_target, chk.ends_with_rotate)):
                 out[k].append(v)
         yield arrow_batch(out, schema)
 
@@ -243,7 +243,7 @@ def validate_binlog_files(files: DataFrame) -> DataFrame:
     target_ok = (log_base(F.col("rotate_target")) == F.col("_base")) & (file_suffix(F.col("rotate_target")) == F.col("_seq") + 1)
     broken = F.col("_base").isNotNull() & (
         (F.col("rotate_target").isNotNull() & ~F.coalesce(target_ok, F.lit(False)))
-        | (F.col("rotate_target").isNull() & (F.col("_seq") < top))
+        | (~F.coalesce("ends_with_rotate", F.lit(False)) & (F.col("_seq") < top))
     )
     status = F.when(F.col("status") != "ok", F.col("status")).when(broken, "broken_chain").otherwise("ok")
     return named.select("path", "name", status.alias("status"), "event_count", "last_good_position")
@@ -259,10 +259,6 @@ def validate_binlog_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return checked
 
 
-def file_names(files: DataFrame) -> DataFrame:
-    return files.select(last_path_segment("path").alias("name"))
-
-
 def write_schema_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the schema history (from the files and catalog) as CSV and return it as read back."""
     from logtide.plans import sinks

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.names import file_suffix, log_base, order_key
 from logtide.operators import decode, ordering, schemas
+from logtide.operators.payload import TRANSACTION_PAYLOAD
 from logtide.session import cut_lineage, new_work_dir
 from logtide.sources.binlog import FRAMED_COLUMNS, read_binlog
 from logtide.sources.tables import read_table
@@ -42,6 +43,19 @@ CHANGE_COLUMNS = [
 ]
 
 
+STAGED_SCHEMA = (
+    "id bigint, binlog_filename string, binlog_position bigint, binlog_timestamp bigint, binlog_timestamp_fmt timestamp_ntz, "
+    "event_schema_name string, event_table_name string, event_type string, schema_version string, event_row_count int, "
+    "event_rows string, inserted_at timestamp_ntz"
+)
+
+HISTORY_SCHEMA = (
+    "event_schema_name string, event_table_name string, schema_version string, binlog_timestamp bigint, "
+    "column_types array<int>, column_meta array<int>, null_bits array<boolean>, table_info array<struct<column_name:string,"
+    "column_type:string,is_nullable:string,column_key:string,column_default:string,column_extra:string,ordinal_position:int>>"
+)
+
+
 def stage_log(files: DataFrame, out_dir: str) -> DataFrame:
     """Frame binlog files once into a Parquet log table and return it."""
     spark = files.sparkSession
@@ -111,6 +125,9 @@ def capture_changes(
     the newly detected schema versions.
     """
     state = state or CaptureState()
+    packed = log.filter(F.col("type_code") == TRANSACTION_PAYLOAD).select("binlog_filename", "start_position").head()
+    if packed:
+        raise ValueError(f"cannot capture the compressed transaction in {packed[0]} at {packed[1]}")
     maps = maps if maps is not None else cut_lineage(decode.table_maps(log))
     versions = _seeded_versions(maps, state)
     dml = decode.dml_events(log, catalog)
@@ -172,17 +189,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def stage_changes(log: DataFrame, catalog: DataFrame | None, staged_dir: str) -> DataFrame:
     """Append a log's change events and schema versions to staged tables; rerunning adds nothing.
 
-    Rows are keyed by (file, position); only keys not already staged are
-    appended, each stamped with ``inserted_at`` at staging time. Schema
-    versions are appended with their catalog description.
+    Of each file, only events after the last one staged are captured; ids and
+    schema versions continue from the staged ones. Changes are stamped with
+    ``inserted_at`` at staging time, and schema versions are appended with
+    their catalog description.
     """
     spark = log.sparkSession
-    changes, versions = capture_changes(log, catalog)
     ev_path, sc_path = f"{staged_dir}/binlog_events", f"{staged_dir}/schema_changes"
     stamp = F.current_timestamp().cast("timestamp_ntz")
-    if _exists(spark, ev_path):
-        have = spark.read.parquet(ev_path).select("binlog_filename", "binlog_position")
-        changes = changes.join(have, ["binlog_filename", "binlog_position"], "left_anti")
+    state = None
+    if _exists(spark, ev_path) and _exists(spark, sc_path):
+        have = spark.read.schema(STAGED_SCHEMA).parquet(ev_path)
+        done = have.groupBy("binlog_filename").agg(F.max("binlog_position").alias("_done"))
+        log = log.join(done, "binlog_filename", "left").filter(F.col("_done").isNull() | (F.col("binlog_position") > F.col("_done"))).drop("_done")
+        state = CaptureState(versions=cut_lineage(spark.read.schema(HISTORY_SCHEMA).parquet(sc_path)), last_ids=cut_lineage(last_ids(have)))
+    changes, versions = capture_changes(log, catalog, state)
     changes.withColumn("inserted_at", stamp).write.mode("append").parquet(ev_path)
     history = with_catalog(versions, catalog)
     if _exists(spark, sc_path):
@@ -205,11 +226,21 @@ def overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
+def _staged(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table staged batch by batch; batches without rows may have left it without a file."""
+    return spark.read.schema(f"{schema}, batch_id int").parquet(path)
+
+
+def staged_history(spark: SparkSession, staged: str) -> DataFrame:
+    """The schema versions staged by increments, with their ``batch_id``."""
+    return _staged(spark, f"{staged}/versions", HISTORY_SCHEMA)
+
+
 def _state(spark: SparkSession, staged: str, before_batch: int) -> CaptureState:
     if not _exists(spark, f"{staged}/changes"):
         return CaptureState()
-    changes = spark.read.parquet(f"{staged}/changes").filter(F.col("batch_id") < before_batch)
-    versions = spark.read.parquet(f"{staged}/versions").filter(F.col("batch_id") < before_batch)
+    changes = _staged(spark, f"{staged}/changes", STAGED_SCHEMA).filter(F.col("batch_id") < before_batch)
+    versions = staged_history(spark, staged).filter(F.col("batch_id") < before_batch)
     if changes.limit(1).count() == 0 and versions.limit(1).count() == 0:
         return CaptureState()
     return CaptureState(versions=versions, last_ids=last_ids(changes))
@@ -234,7 +265,7 @@ def stage_increment(
 
 
 def staged_changes(spark: SparkSession, staged: str) -> DataFrame:
-    return spark.read.parquet(f"{staged}/changes").drop("batch_id")
+    return _staged(spark, f"{staged}/changes", STAGED_SCHEMA).drop("batch_id")
 
 
 def last_position(spark: SparkSession, staged: str) -> tuple[str, int]:

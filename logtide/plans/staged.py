@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from logtide.operators import filters, ordering, reports, rows, schemas
 from logtide.plans import sinks
-from logtide.session import new_work_dir
+from logtide.session import cut_lineage, new_work_dir
 from logtide.sources.tables import (
     STAGED_EVENT_COLUMNS,
     dedupe_staged_events,
     distinct_schema_changes,
     read_table,
     schema_history_table,
+    staged_envelopes,
     staged_events,
 )
 
@@ -29,7 +30,7 @@ STANDARD_EXCLUDED_TABLES = "*.QRTZ_LOCKS,shop.audit"
 STAGED_SQL = """
 staged AS (
   SELECT * FROM binlog_events
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY inserted_at) = 1
+  QUALIFY row_number() OVER (PARTITION BY binlog_filename, id ORDER BY inserted_at) = 1
 )"""
 
 
@@ -71,7 +72,7 @@ def standard_exclusions(changes: DataFrame) -> DataFrame:
 
 
 def assign_sequence_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    kept = standard_exclusions(staged_events(spark, base_dir))
+    kept = standard_exclusions(staged_envelopes(spark, base_dir))
     seq = ordering.assign_sequence(kept.select("id", "binlog_filename", "binlog_position"))
     return seq.select("id", "binlog_filename", "binlog_position", "seq")
 
@@ -94,7 +95,7 @@ FROM kept
 
 
 def events_manifest_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.events_manifest(staged_events(spark, base_dir))
+    return reports.events_manifest(staged_envelopes(spark, base_dir))
 
 
 EVENTS_MANIFEST_SQL = f"""
@@ -112,7 +113,7 @@ FROM staged GROUP BY binlog_filename, event_schema_name, event_table_name
 
 
 def lag_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.lag_stats(staged_events(spark, base_dir))
+    return reports.lag_stats(staged_envelopes(spark, base_dir))
 
 
 _LAG_VALUES_SQL = """
@@ -134,7 +135,7 @@ FROM staged
 
 
 def lag_by_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.lag_by_table(staged_events(spark, base_dir))
+    return reports.lag_by_table(staged_envelopes(spark, base_dir))
 
 
 LAG_BY_TABLE_SQL = f"""
@@ -145,8 +146,31 @@ FROM staged GROUP BY event_schema_name, event_table_name
 """
 
 
+def lag_by_server_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lag statistics of each server in an archive of several."""
+    return reports.lag_by_server(staged_envelopes(spark, base_dir, "fleet_events"))
+
+
+LAG_BY_SERVER_SQL = f"""
+WITH staged AS (
+  SELECT * FROM fleet_events
+  QUALIFY row_number() OVER (PARTITION BY binlog_filename, id ORDER BY inserted_at) = 1
+)
+SELECT regexp_extract(binlog_filename, '^(.+)\\.([0-9]+)$', 1) AS log_base, {_LAG_VALUES_SQL},
+  count(DISTINCT event_schema_name || '.' || event_table_name) AS table_count,
+  CAST(coalesce(sum(event_row_count), 0) AS BIGINT) AS total_row_count
+FROM staged GROUP BY 1
+"""
+
+
+def column_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which columns each update changed, from which value to which."""
+    catalog = schemas.read_catalog(read_table(spark, base_dir, "column_catalog"))
+    return rows.column_changes(staged_events(spark, base_dir), catalog)
+
+
 def table_activity_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.table_activity_daily(staged_events(spark, base_dir))
+    return reports.table_activity_daily(staged_envelopes(spark, base_dir))
 
 
 TABLE_ACTIVITY_DAILY_SQL = f"""
@@ -158,7 +182,7 @@ FROM staged GROUP BY 1, 2, 3, 4
 
 
 def order_for_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ordering.order_for_export(reports.events_manifest(staged_events(spark, base_dir)))
+    return ordering.order_for_export(reports.events_manifest(staged_envelopes(spark, base_dir)))
 
 
 ORDER_FOR_EXPORT_SQL = f"""
@@ -291,7 +315,7 @@ def export_staged(events: DataFrame, schema_changes: DataFrame, export_dir: str)
     output is computed from that copy. Returns the written events.
     """
     spark = events.sparkSession
-    staged = dedupe_staged_events(events).checkpoint(eager=True)
+    staged = cut_lineage(dedupe_staged_events(events))
     history = distinct_schema_changes(schema_changes)
     sinks.write_events(rows.named_events(staged, history), export_dir)
     sinks.write_manifest(reports.events_manifest(staged), export_dir)
@@ -314,7 +338,3 @@ def export_staged_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "binlog_events"), read_table(spark, base_dir, "schema_changes"), out
     )
     return written.select(*STAGED_EVENT_COLUMNS)
-
-
-def with_inserted_at(df: DataFrame, ts: str) -> DataFrame:
-    return df.withColumn("inserted_at", F.lit(ts).cast("timestamp_ntz"))

@@ -10,6 +10,7 @@ as a stream and never needs the whole file in memory.
 
 from __future__ import annotations
 
+import contextlib
 import io
 import struct
 import zlib
@@ -31,6 +32,10 @@ class BadMagic(ValueError):
     pass
 
 
+class BadLength(ValueError):
+    """An event shorter than its own header: what follows it cannot be found."""
+
+
 @dataclass
 class Event:
     start: int
@@ -63,7 +68,7 @@ def read_events(stream: io.RawIOBase | io.BufferedIOBase, name: str = "", verify
     """Frame the events of one binlog file read from ``stream``.
 
     Raises :class:`BadMagic` when the file does not start with the binlog
-    magic. A partial event at the end (a file cut mid-write) is dropped.
+    magic, and :class:`BadLength` where events cannot be followed further. A partial event at the end (a file cut mid-write) is dropped.
     ``checksum_ok`` is set when ``verify`` is on and the file has checksums.
     """
     if stream.read(4) != MAGIC:
@@ -76,7 +81,7 @@ def read_events(stream: io.RawIOBase | io.BufferedIOBase, name: str = "", verify
             return
         ts, code, server_id, length, _next, flags = _HEADER.unpack(header)
         if length < HEADER_LEN:
-            return
+            raise BadLength(f"{name}: event of {length} bytes at {pos}")
         rest = stream.read(length - HEADER_LEN)
         if len(rest) < length - HEADER_LEN:
             return
@@ -128,6 +133,7 @@ class FileCheck:
     last_good_position: int | None
     crc32: bool
     rotate_target: str | None
+    ends_with_rotate: bool = False
 
 
 def check_file(stream: io.RawIOBase | io.BufferedIOBase, size: int, name: str = "") -> FileCheck:
@@ -136,19 +142,22 @@ def check_file(stream: io.RawIOBase | io.BufferedIOBase, size: int, name: str =
     if stream.read(4) != MAGIC:
         return FileCheck("bad_magic", None, None, False, None)
     stream.seek(0)
-    count, last, bad_crc, crc, target = 0, 4, False, False, None
-    for ev in read_events(stream, name, verify=True):
-        count += 1
-        last = ev.end
-        if ev.type_code == FORMAT_DESCRIPTION:
-            crc = ev.checksum_ok is not None
-        if ev.checksum_ok is False:
-            bad_crc = True
-        target = ev.body[8:].decode("utf-8", "replace") if ev.type_code == ROTATE else None
+    count, last, bad_crc, crc, target, rotated = 0, 4, False, False, None, False
+    with contextlib.suppress(BadLength):  # the walk then ends before the file does
+        for ev in read_events(stream, name, verify=True):
+            count += 1
+            last = ev.end
+            if ev.type_code == FORMAT_DESCRIPTION:
+                crc = ev.checksum_ok is not None
+            if ev.checksum_ok is False:
+                bad_crc = True
+            rotated = ev.type_code == ROTATE
+            if rotated:
+                target = ev.body[8:].decode("utf-8", "replace")
     if last != size:
         status = "truncated"
     elif bad_crc:
         status = "bad_checksum"
     else:
         status = "ok"
-    return FileCheck(status, count, last, crc, target)
+    return FileCheck(status, count, last, crc, target, rotated)

@@ -27,17 +27,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def dedupe_staged_events(events: DataFrame) -> DataFrame:
-    """One row per capture id: the copy with the earliest ``inserted_at``.
+    """One row per capture id of a binlog file: the copy with the earliest ``inserted_at``.
+
+    Ids count each server's own events, so they repeat between servers.
 
     Capture replays re-deliver an id with a later ``inserted_at``; exact copies
-    share both. A hash aggregate on ``id`` picks the minimum of a struct that
+    share both. An aggregate picks the minimum of a struct that
     leads with ``inserted_at``, so map-side partial aggregation already drops
     most copies before the shuffle and no id group is ever materialized.
     """
-    others = [c for c in events.columns if c not in ("id", "inserted_at")]
+    others = [c for c in events.columns if c not in ("binlog_filename", "id", "inserted_at")]
     best = F.min(F.struct("inserted_at", *others)).alias("best")
-    kept = events.groupBy("id").agg(best)
-    return kept.select("id", *[F.col(f"best.{c}").alias(c) for c in others], "best.inserted_at").select(
+    kept = events.groupBy("binlog_filename", "id").agg(best)
+    return kept.select("binlog_filename", "id", *[F.col(f"best.{c}").alias(c) for c in others], "best.inserted_at").select(
         *events.columns
     )
 
@@ -52,6 +54,11 @@ def staged_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedupe_staged_events(read_table(spark, base_dir, "binlog_events"))
 
 
+def staged_envelopes(spark: SparkSession, base_dir: str, table: str = "binlog_events") -> DataFrame:
+    """Staged changes without their rows, for reports; the rows are neither read nor sorted."""
+    return dedupe_staged_events(read_table(spark, base_dir, table).drop("event_rows", "schema_version"))
+
+
 def schema_history_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The staged schema history without exact copies."""
     return distinct_schema_changes(read_table(spark, base_dir, "schema_changes"))
