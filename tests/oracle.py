@@ -17,6 +17,7 @@ TABLES = [
     "gtid_sets",
     "gtid_additions",
     "capture_runs",
+    "fleet_events",
 ]
 
 

@@ -22,6 +22,7 @@ PAIRS = [
     (jobs.events_manifest_job, jobs.EVENTS_MANIFEST_SQL),
     (jobs.lag_stats_job, jobs.LAG_STATS_SQL),
     (jobs.lag_by_table_job, jobs.LAG_BY_TABLE_SQL),
+    (jobs.lag_by_server_job, jobs.LAG_BY_SERVER_SQL),
     (jobs.table_activity_daily_job, jobs.TABLE_ACTIVITY_DAILY_SQL),
     (jobs.order_for_export_job, jobs.ORDER_FOR_EXPORT_SQL),
     (jobs.read_catalog_job, jobs.READ_CATALOG_SQL),
