@@ -25,7 +25,7 @@ from logtide.functions import rowcodec
 from logtide.functions.arrow import arrow_schema, batch as arrow_batch
 from logtide.functions.bytes import le_uint, text, u8
 from logtide.functions.json_cells import json_array, positional_image, update_pair
-from logtide.operators.schemas import TABLE_KEYS, catalog_by_table
+from logtide.operators.schemas import catalog_by_table, with_description
 from logtide.sources.framing import ROW_EVENTS, TABLE_MAP
 
 ROW_EVENT_CODES = sorted(ROW_EVENTS)
@@ -37,7 +37,7 @@ MAPS_SCHEMA = (
     "column_meta array<int>, null_bits array<boolean>"
 )
 DML_SCHEMA = (
-    "binlog_filename string, start_position bigint, binlog_position bigint, binlog_timestamp bigint, "
+    "binlog_filename string, start_position bigint, binlog_position bigint, binlog_timestamp bigint, type_code int, "
     "table_id bigint, event_schema_name string, event_table_name string, event_type string, "
     "included_before array<boolean>, included_after array<boolean>, "
     "rows array<struct<before:array<string>,after:array<string>>>, column_types array<int>"
@@ -53,6 +53,15 @@ def event_type_of(code: Column) -> Column:
     )
 
 
+def _inner(log: DataFrame) -> list[str]:
+    """The column that tells apart the events of a compressed transaction, once they are expanded."""
+    return [c for c in log.columns if c == "inner_ix"]
+
+
+def _with_inner(ddl: str, inner: list[str]) -> str:
+    return ddl + "".join(f", {c} int" for c in inner)
+
+
 def _where(name: str, pos: int) -> str:
     return f"{name} at {pos}"
 
@@ -63,9 +72,8 @@ def _where(name: str, pos: int) -> str:
 def _decode_maps(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         d = batch.to_pydict()
-        out: dict[str, list] = {k: [] for k in (
-            "binlog_filename", "start_position", "binlog_position", "binlog_timestamp", "table_id",
-            "event_schema_name", "event_table_name", "column_types", "column_meta", "null_bits")}
+        out: dict[str, list] = {k: [] for k in schema.names}
+        carried = [k for k in schema.names if k in d]
         for i in range(batch.num_rows):
             try:
                 tid, db, table, types, metas, nulls = rowcodec.parse_table_map(d["body"][i])
@@ -73,7 +81,7 @@ def _decode_maps(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterat
                 raise rowcodec.DecodeError(
                     f"bad table map in {_where(d['binlog_filename'][i], d['start_position'][i])}: {e}"
                 ) from e
-            for k in ("binlog_filename", "start_position", "binlog_position", "binlog_timestamp"):
+            for k in carried:
                 out[k].append(d[k][i])
             out["table_id"].append(tid)
             out["event_schema_name"].append(db)
@@ -85,11 +93,13 @@ def _decode_maps(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterat
 
 
 def table_maps(log: DataFrame) -> DataFrame:
-    """Every table-map event's table identity and column layout."""
+    """Every table-map event's table identity and column layout, with ``inner_ix`` if the log has it."""
+    inner = _inner(log)
     src = log.filter(F.col("type_code") == TABLE_MAP_CODE).select(
-        "binlog_filename", "start_position", "binlog_position", "binlog_timestamp", "body"
+        "binlog_filename", "start_position", "binlog_position", "binlog_timestamp", "body", *inner
     )
-    return src.mapInArrow(functools.partial(_decode_maps, schema=arrow_schema(MAPS_SCHEMA)), MAPS_SCHEMA)
+    ddl = _with_inner(MAPS_SCHEMA, inner)
+    return src.mapInArrow(functools.partial(_decode_maps, schema=arrow_schema(ddl)), ddl)
 
 
 # ---------------------------------------------------------------- binding
@@ -207,35 +217,31 @@ def unsigned_flags(catalog: DataFrame) -> DataFrame:
     """Per table: ``array<boolean>`` by ordinal, true where the catalog type is unsigned."""
     per_table = catalog_by_table(catalog)
     return per_table.select(
-        *TABLE_KEYS,
+        *[c for c in per_table.columns if c != "table_info"],
         F.transform("table_info", lambda c: F.lower(c["column_type"]).contains("unsigned")).alias("unsigned"),
     )
 
 
 # ---------------------------------------------------------------- row images
 
-_DML_FIELDS = [
-    "binlog_filename", "start_position", "binlog_position", "binlog_timestamp", "table_id",
-    "event_schema_name", "event_table_name", "event_type", "included_before", "included_after", "rows", "column_types",
-]
 _EVENT_TYPE = {23: "INSERT", 30: "INSERT", 24: "UPDATE", 31: "UPDATE", 25: "DELETE", 32: "DELETE"}
 
 
-def _decode_rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _decode_rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema, time_micros: bool) -> Iterator[pa.RecordBatch]:
     layouts = _Layouts()
     for batch in batches:
         d = batch.to_pydict()
-        out: dict[str, list] = {k: [] for k in _DML_FIELDS}
+        out: dict[str, list] = {k: [] for k in schema.names}
+        carried = [k for k in schema.names if k in d]
         for i in range(batch.num_rows):
             code = d["type_code"][i]
             name, pos = d["binlog_filename"][i], d["start_position"][i]
             _, _, _, types, metas, _ = layouts(d["map_body"][i], name, pos)
             try:
-                inc_b, inc_a, rows = rowcodec.parse_rows(d["body"][i], code, types, metas, d["unsigned"][i])
+                inc_b, inc_a, rows = rowcodec.parse_rows(d["body"][i], code, types, metas, d["unsigned"][i], time_micros=time_micros)
             except (IndexError, ValueError, KeyError, struct_error) as e:
                 raise rowcodec.DecodeError(f"cannot decode rows in {_where(name, pos)}: {e}") from e
-            for k in ("binlog_filename", "start_position", "binlog_position", "binlog_timestamp", "table_id",
-                      "event_schema_name", "event_table_name"):
+            for k in carried:
                 out[k].append(d[k][i])
             out["column_types"].append(types)
             out["event_type"].append(_EVENT_TYPE[code])
@@ -245,7 +251,7 @@ def _decode_rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterat
         yield arrow_batch(out, schema)
 
 
-def decode_row_events(bound: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+def decode_row_events(bound: DataFrame, catalog: DataFrame | None = None, time_micros: bool = False) -> DataFrame:
     """Decode bound row events into images of JSON literal cells.
 
     ``bound`` is :func:`bound_row_events` output carrying ``body``,
@@ -253,23 +259,28 @@ def decode_row_events(bound: DataFrame, catalog: DataFrame | None = None) -> Dat
     supplies signedness; it has one row per column of the database, so the
     planner broadcasts it from its measured size instead of shuffling the
     events (and falls back to a shuffle join if it ever outgrows the limit).
+    A catalog with ``valid_from`` gives each event the description in force.
     """
     if catalog is not None:
-        flags = unsigned_flags(catalog)
-        src = bound.join(flags, TABLE_KEYS, "left")
+        src = with_description(bound, unsigned_flags(catalog))
     else:
         src = bound.withColumn("unsigned", F.lit(None).cast("array<boolean>"))
+    inner = _inner(bound)
     cols = src.select(
         "binlog_filename", "start_position", "binlog_position", "binlog_timestamp", "type_code", "table_id",
-        "event_schema_name", "event_table_name", "map_body", "unsigned", "body",
+        "event_schema_name", "event_table_name", "map_body", "unsigned", "body", *inner,
     )
-    return cols.mapInArrow(functools.partial(_decode_rows, schema=arrow_schema(DML_SCHEMA)), DML_SCHEMA)
+    ddl = _with_inner(DML_SCHEMA, inner)
+    return cols.mapInArrow(functools.partial(_decode_rows, schema=arrow_schema(ddl), time_micros=time_micros), ddl)
+
 
+def dml_events(log: DataFrame, catalog: DataFrame | None = None, time_micros: bool = False) -> DataFrame:
+    """Row events of a whole framed log, decoded (one narrow stage over the log).
 
-def dml_events(log: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Row events of a whole framed log, decoded (one narrow stage over the log)."""
-    bound = bound_row_events(log, keep=["binlog_position", "binlog_timestamp", "body"])
-    return decode_row_events(bound, catalog)
+    TIME cells get six digits of a fraction with ``time_micros``, else only where it isn't zero.
+    """
+    bound = bound_row_events(log, keep=["binlog_position", "binlog_timestamp", "body", *_inner(log)])
+    return decode_row_events(bound, catalog, time_micros)
 
 
 def rows_as_json(dml: DataFrame) -> Column:

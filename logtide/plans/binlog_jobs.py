@@ -1,7 +1,8 @@
 """Jobs over archived binlog files (``binlog_files``) and the column catalog.
 
-Each job frames the files once into a staged Parquet log (see
-:func:`logtide.plans.capture.stage_log`) and runs its operators on that.
+Jobs that need the log once frame the files as they read them; the others
+frame them into a staged Parquet log (see
+:func:`logtide.plans.capture.stage_log`) and run their operators on that.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from logtide.functions.arrow import arrow_schema
 from logtide.functions.arrow import batch as arrow_batch
 from logtide.functions.names import FILE_NAME_PATTERN, file_suffix, last_path_segment, log_base
 from logtide.operators import decode, events, reports, schemas
+from logtide.operators.payload import expand_transactions
 from logtide.plans import capture
 from logtide.plans.staged import standard_exclusions
 from logtide.session import cut_lineage, new_work_dir
-from logtide.sources.binlog import LOG_COLUMNS
+from logtide.sources.binlog import LOG_COLUMNS, read_binlog
 from logtide.sources.framing import check_file
 from logtide.sources.tables import read_table
 
@@ -34,28 +36,33 @@ def _log(spark: SparkSession, base_dir: str) -> DataFrame:
     return capture.log_of_tables(spark, base_dir)
 
 
+def _events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log for a single pass: framed while it is read, and written nowhere."""
+    return read_binlog(read_table(spark, base_dir, "binlog_files"))
+
+
 def _catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return schemas.read_catalog(read_table(spark, base_dir, "column_catalog"))
 
 
 def read_binlog_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _log(spark, base_dir).select(*LOG_COLUMNS)
+    return _events(spark, base_dir).select(*LOG_COLUMNS)
 
 
 def label_event_types_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return events.label_event_types(_log(spark, base_dir))
+    return events.label_event_types(_events(spark, base_dir))
 
 
 def classify_dml_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return events.classify_dml(_log(spark, base_dir))
+    return events.classify_dml(_events(spark, base_dir))
 
 
 def table_maps_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return decode.table_maps(_log(spark, base_dir))
+    return decode.table_maps(_events(spark, base_dir))
 
 
 def attach_table_map_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    bound = decode.attach_table_map(_log(spark, base_dir))
+    bound = decode.attach_table_map(_events(spark, base_dir))
     return bound.select(
         "binlog_filename", "start_position", "table_id", "map_start_position", "event_schema_name",
         "event_table_name", "column_types",
@@ -63,7 +70,7 @@ def attach_table_map_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def detect_schema_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return schemas.detect_schema_changes(decode.table_maps(_log(spark, base_dir)))
+    return schemas.detect_schema_changes(decode.table_maps(_events(spark, base_dir)))
 
 
 def attach_schema_version_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,24 +82,26 @@ def attach_schema_version_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def schema_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    versions = schemas.detect_schema_changes(decode.table_maps(_log(spark, base_dir)))
+    versions = schemas.detect_schema_changes(decode.table_maps(_events(spark, base_dir)))
     return schemas.schema_history(versions, _catalog(spark, base_dir))
 
 
-def _dml(spark: SparkSession, base_dir: str) -> DataFrame:
-    return decode.dml_events(_log(spark, base_dir), _catalog(spark, base_dir))
+def _dml(spark: SparkSession, base_dir: str, *codes: int) -> DataFrame:
+    """Decoded row events; with ``codes``, those of other types are dropped before they are decoded."""
+    log = _events(spark, base_dir)
+    return decode.dml_events(log.filter(F.col("type_code").isin(*codes)) if codes else log, _catalog(spark, base_dir))
 
 
 def insert_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _dml(spark, base_dir).filter(F.col("event_type") == "INSERT").select(*DML_COLUMNS)
+    return _dml(spark, base_dir, 23, 30).select(*DML_COLUMNS)
 
 
 def update_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _dml(spark, base_dir).filter(F.col("event_type") == "UPDATE").select(*DML_COLUMNS)
+    return _dml(spark, base_dir, 24, 31).select(*DML_COLUMNS)
 
 
 def delete_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _dml(spark, base_dir).filter(F.col("event_type") == "DELETE").select(*DML_COLUMNS)
+    return _dml(spark, base_dir, 25, 32).select(*DML_COLUMNS)
 
 
 def rows_as_json_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,20 +110,20 @@ def rows_as_json_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decode_json_column_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    bound = decode.attach_table_map(_log(spark, base_dir), keep=["body"])
+    bound = decode.attach_table_map(_events(spark, base_dir), keep=["body"])
     return decode.decode_json_column(bound)
 
 
 def statement_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return events.statement_events(_log(spark, base_dir))
+    return events.statement_events(_events(spark, base_dir))
 
 
 def ddl_statements_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return events.ddl_statements(_log(spark, base_dir))
+    return events.ddl_statements(_events(spark, base_dir))
 
 
 def transaction_markers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return events.transaction_markers(_log(spark, base_dir))
+    return events.transaction_markers(_events(spark, base_dir))
 
 
 def transaction_sizes_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,11 +148,11 @@ def log_head_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gtid_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return events.gtid_coverage(_log(spark, base_dir)).select("log_base", "uuid", "first", "last")
+    return events.gtid_coverage(_events(spark, base_dir)).select("log_base", "uuid", "first", "last")
 
 
 def gtid_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return events.gtid_gaps(events.gtid_coverage(_log(spark, base_dir)))
+    return events.gtid_gaps(events.gtid_coverage(_events(spark, base_dir)))
 
 
 # ---------------------------------------------------------------- capture
@@ -152,7 +161,7 @@ def gtid_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def change_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged envelope rows for every row event, stamped with a fixed ingest time."""
     changes, _ = capture.capture_changes(_log(spark, base_dir), _catalog(spark, base_dir))
-    return changes.withColumn("inserted_at", F.lit("2026-03-20 00:00:00").cast("timestamp_ntz"))
+    return changes.drop("inner_ix").withColumn("inserted_at", F.lit("2026-03-20 00:00:00").cast("timestamp_ntz"))
 
 
 def stage_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,14 +183,16 @@ def events_manifest_from_files_job(spark: SparkSession, base_dir: str) -> DataFr
     """
     from logtide.operators.ordering import assign_sequence
 
-    dml = decode.dml_events(_log(spark, base_dir))
+    # Excluded tables go before their rows are decoded.
+    bound = decode.bound_row_events(expand_transactions(_log(spark, base_dir)), keep=["binlog_position", "binlog_timestamp", "body", "inner_ix"])
+    dml = decode.decode_row_events(standard_exclusions(bound))
     changes = cut_lineage(
         dml.select(
-            "binlog_filename", "binlog_position", "binlog_timestamp", "event_schema_name", "event_table_name",
+            "binlog_filename", "binlog_position", "inner_ix", "binlog_timestamp", "event_schema_name", "event_table_name",
             F.size("rows").cast("int").alias("event_row_count"),
         )
     )
-    renumbered = assign_sequence(standard_exclusions(changes), out="id", order_cols=("binlog_position",))
+    renumbered = assign_sequence(changes, out="id", order_cols=("binlog_position", "inner_ix"))
     return renumbered.groupBy(*reports.MANIFEST_KEYS).agg(
         F.min("id").alias("first_seq_id"),
         F.max("id").alias("last_seq_id"),
@@ -203,8 +214,6 @@ def typed_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def expand_transactions_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    from logtide.operators.payload import expand_transactions
-
     return expand_transactions(_log(spark, base_dir)).select(*LOG_COLUMNS, "inner_ix")
 
 
@@ -263,7 +272,7 @@ def write_schema_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the schema history (from the files and catalog) as CSV and return it as read back."""
     from logtide.plans import sinks
 
-    versions = schemas.detect_schema_changes(decode.table_maps(_log(spark, base_dir)))
+    versions = schemas.detect_schema_changes(decode.table_maps(_events(spark, base_dir)))
     history = schemas.schema_history(versions, _catalog(spark, base_dir))
     out = new_work_dir(spark, "export")
     sinks.write_schema_changes(sinks.schema_history_as_text(history), out)

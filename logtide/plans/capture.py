@@ -9,6 +9,9 @@ with column pruning instead of re-framing). From it:
   narrow stage, rendered as JSON, and given the version in force;
 * ids are dense per server in log order.
 
+Compressed transactions are expanded first: their changes carry the position
+of the event that holds them, and ``inner_ix``, their place in it.
+
 An increment can start from a stored state (last position, last layout per
 table, last id per server), so a resumed or streaming capture equals one
 uninterrupted run.
@@ -23,9 +26,9 @@ from pyspark.sql import functions as F
 
 from logtide.functions.names import file_suffix, log_base, order_key
 from logtide.operators import decode, ordering, schemas
-from logtide.operators.payload import TRANSACTION_PAYLOAD
+from logtide.operators.payload import expand_transactions
 from logtide.session import cut_lineage, new_work_dir
-from logtide.sources.binlog import FRAMED_COLUMNS, read_binlog
+from logtide.sources.binlog import FRAMED_COLUMNS, read_binlog, read_binlog_dir
 from logtide.sources.tables import read_table
 
 CHANGE_COLUMNS = [
@@ -46,13 +49,14 @@ CHANGE_COLUMNS = [
 STAGED_SCHEMA = (
     "id bigint, binlog_filename string, binlog_position bigint, binlog_timestamp bigint, binlog_timestamp_fmt timestamp_ntz, "
     "event_schema_name string, event_table_name string, event_type string, schema_version string, event_row_count int, "
-    "event_rows string, inserted_at timestamp_ntz"
+    "event_rows string, inner_ix int, inserted_at timestamp_ntz"
 )
 
 HISTORY_SCHEMA = (
     "event_schema_name string, event_table_name string, schema_version string, binlog_timestamp bigint, "
     "column_types array<int>, column_meta array<int>, null_bits array<boolean>, table_info array<struct<column_name:string,"
-    "column_type:string,is_nullable:string,column_key:string,column_default:string,column_extra:string,ordinal_position:int>>"
+    "column_type:string,is_nullable:string,column_key:string,column_default:string,column_extra:string,ordinal_position:int>>, "
+    "inner_ix int"
 )
 
 
@@ -63,6 +67,16 @@ def stage_log(files: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/log")
 
 
+def capture_archive(spark: SparkSession, folder: str, catalog: DataFrame, staged_dir: str) -> DataFrame:
+    """Capture the log files in a folder, of any number of servers, into the staged tables of ``staged_dir``.
+
+    Files are opened by path where they are framed. Files that arrive later are
+    captured by another call, which continues ids and schema versions; what is
+    staged already is not staged again. Returns all staged changes.
+    """
+    return stage_changes(cut_lineage(read_binlog_dir(spark, folder)), catalog, staged_dir)
+
+
 def log_of_tables(spark: SparkSession, base_dir: str, purpose: str = "log") -> DataFrame:
     """The framed log of a folder's ``binlog_files`` table, staged in a fresh work folder."""
     return stage_log(read_table(spark, base_dir, "binlog_files"), new_work_dir(spark, purpose))
@@ -79,7 +93,7 @@ class CaptureState:
 
     ``versions``: staged schema versions (``event_schema_name,
     event_table_name, schema_version, column_types, column_meta,
-    null_bits``). ``last_ids``: ``log_base, last_id``.
+    null_bits``, ``inner_ix``). ``last_ids``: ``log_base, last_id``.
     """
 
     versions: DataFrame | None = None
@@ -90,13 +104,13 @@ def _seeded_versions(maps: DataFrame, state: CaptureState) -> DataFrame:
     """Detect versions in ``maps``, comparing each table's first map with its stored layout."""
     if state.versions is None:
         return schemas.detect_schema_changes(maps)
-    vfile = F.regexp_extract("schema_version", r"^(.*)\.([0-9]+)$", 1)
-    vpos = F.regexp_extract("schema_version", r"^(.*)\.([0-9]+)$", 2).cast("bigint")
+    vfile, vpos = schemas.version_place(state.versions)
     ranked = state.versions.select(
         "event_schema_name", "event_table_name", "column_types", "column_meta", "null_bits",
         log_base(vfile).alias("_base"), order_key(file_suffix(vfile), vpos).alias("_k"),
+        F.coalesce("inner_ix", F.lit(0)).alias("_i"),
     )
-    last = ranked.groupBy("_base", "event_schema_name", "event_table_name").agg(F.max(F.struct("_k", "column_types", "column_meta", "null_bits")).alias("_v"))
+    last = ranked.groupBy("_base", "event_schema_name", "event_table_name").agg(F.max(F.struct("_k", "_i", "column_types", "column_meta", "null_bits")).alias("_v"))
     seed = last.select(
         F.concat(F.col("_base"), F.lit(".0")).alias("binlog_filename"),
         F.lit(0).cast("bigint").alias("start_position"),
@@ -108,6 +122,7 @@ def _seeded_versions(maps: DataFrame, state: CaptureState) -> DataFrame:
         "_v.column_types",
         "_v.column_meta",
         "_v.null_bits",
+        F.lit(0).alias("inner_ix"),
     )
     found = schemas.detect_schema_changes(maps.unionByName(seed))
     return found.filter(~F.col("schema_version").endswith(".0.0"))
@@ -125,12 +140,10 @@ def capture_changes(
     the newly detected schema versions.
     """
     state = state or CaptureState()
-    packed = log.filter(F.col("type_code") == TRANSACTION_PAYLOAD).select("binlog_filename", "start_position").head()
-    if packed:
-        raise ValueError(f"cannot capture the compressed transaction in {packed[0]} at {packed[1]}")
+    log = expand_transactions(log)
     maps = maps if maps is not None else cut_lineage(decode.table_maps(log))
     versions = _seeded_versions(maps, state)
-    dml = decode.dml_events(log, catalog)
+    dml = decode.dml_events(log, catalog, time_micros=True)
     # Decoding is the costly step; materialize the rendered rows once so the
     # version lookup (which also reads each table's last position) and the
     # numbering (which reads its input twice) scan Parquet instead of decoding again.
@@ -146,13 +159,14 @@ def capture_changes(
             "event_type",
             F.size("rows").cast("int").alias("event_row_count"),
             decode.rows_as_json(dml).alias("event_rows"),
+            "inner_ix",
         )
     )
-    known = versions.select("event_schema_name", "event_table_name", "schema_version")
+    known = versions.select("event_schema_name", "event_table_name", "schema_version", "inner_ix")
     if state.versions is not None:
-        known = known.unionByName(state.versions.select("event_schema_name", "event_table_name", "schema_version"))
+        known = known.unionByName(state.versions.select("event_schema_name", "event_table_name", "schema_version", "inner_ix"))
     with_version = schemas.attach_schema_version(rendered, known)
-    numbered = ordering.assign_sequence(with_version, out="id", order_cols=("start_position",))
+    numbered = ordering.assign_sequence(with_version, out="id", order_cols=("start_position", "inner_ix"))
     if state.last_ids is not None:
         offsets = state.last_ids.select("log_base", F.col("last_id").alias("_off"))
         numbered = (
@@ -161,7 +175,7 @@ def capture_changes(
             .withColumn("id", F.col("id") + F.coalesce(F.col("_off"), F.lit(0)))
             .drop("log_base", "_off")
         )
-    return numbered.select(*CHANGE_COLUMNS), versions
+    return numbered.select(*CHANGE_COLUMNS, "inner_ix"), versions
 
 
 def with_catalog(versions: DataFrame, catalog: DataFrame | None) -> DataFrame:
@@ -169,7 +183,7 @@ def with_catalog(versions: DataFrame, catalog: DataFrame | None) -> DataFrame:
     if catalog is not None:
         return schemas.schema_history(versions, catalog)
     info = "array<struct<column_name:string,column_type:string,is_nullable:string,column_key:string,column_default:string,column_extra:string,ordinal_position:int>>"
-    return versions.select(*schemas.VERSION_COLUMNS, F.lit(None).cast(info).alias("table_info"))
+    return versions.select(*versions.columns, F.lit(None).cast(info).alias("table_info"))
 
 
 def last_ids(changes: DataFrame) -> DataFrame:
@@ -207,8 +221,8 @@ def stage_changes(log: DataFrame, catalog: DataFrame | None, staged_dir: str) ->
     changes.withColumn("inserted_at", stamp).write.mode("append").parquet(ev_path)
     history = with_catalog(versions, catalog)
     if _exists(spark, sc_path):
-        have_v = spark.read.parquet(sc_path).select("schema_version")
-        history = history.join(have_v, "schema_version", "left_anti")
+        key = ["event_schema_name", "event_table_name", "schema_version"]
+        history = history.join(spark.read.parquet(sc_path).select(*key), key, "left_anti")
     history.withColumn("created_at", stamp).write.mode("append").parquet(sc_path)
     return spark.read.parquet(ev_path)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.operators import filters, ordering, reports, rows, schemas
+from logtide.operators import filters, history, ordering, reports, rows, schemas
 from logtide.plans import sinks
 from logtide.session import cut_lineage, new_work_dir
 from logtide.sources.tables import (
@@ -287,6 +287,23 @@ def named_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.named_events(staged_events(spark, base_dir), schema_history_table(spark, base_dir))
 
 
+def names_as_logged_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export all staged changes under the column names that were valid when each was logged."""
+    catalog = schemas.read_catalog(read_table(spark, base_dir, "catalog_history"))
+    out = new_work_dir(spark, "export")
+    sinks.write_events(history.name_rows_as_logged(staged_events(spark, base_dir), catalog), out)
+    return sinks.read_events(spark, out)
+
+
+def rebuild_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the rows that each table holds at the end of the log, in a folder for each table."""
+    catalog = schemas.read_catalog(read_table(spark, base_dir, "column_catalog"))
+    rebuilt = history.rebuild_tables(staged_events(spark, base_dir), catalog)
+    out = new_work_dir(spark, "tables")
+    rebuilt.write.partitionBy(*schemas.TABLE_KEYS).parquet(out)
+    return spark.read.schema(rebuilt.schema).parquet(out).select(*rebuilt.columns)
+
+
 def write_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_work_dir(spark, "export")
     sinks.write_events(named_events_job(spark, base_dir), out)
@@ -316,10 +333,10 @@ def export_staged(events: DataFrame, schema_changes: DataFrame, export_dir: str)
     """
     spark = events.sparkSession
     staged = cut_lineage(dedupe_staged_events(events))
-    history = distinct_schema_changes(schema_changes)
-    sinks.write_events(rows.named_events(staged, history), export_dir)
+    versions = distinct_schema_changes(schema_changes)
+    sinks.write_events(rows.named_events(staged, versions), export_dir)
     sinks.write_manifest(reports.events_manifest(staged), export_dir)
-    text_history = history.select(
+    text_history = versions.select(
         "event_schema_name", "event_table_name", "schema_version", "binlog_timestamp",
         "column_types", "column_meta", "null_bits", "table_info",
     )

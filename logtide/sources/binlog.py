@@ -4,11 +4,13 @@ Input is a binary-file listing: ``path`` plus ``content`` (the shape of
 ``spark.read.format("binaryFile")`` and of archived file tables). Only files
 named ``<base>.<digits>`` are read; index files and other names are skipped
 before their content is touched. Each file is framed by one task (events are
-length-chained), streaming out Arrow batches of bounded size.
+length-chained), streaming out Arrow batches of bounded size. A folder of
+files is read by path, so that no task holds a whole file.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
@@ -58,6 +60,15 @@ _ARROW_FRAMED = pa.schema(
     ]
 )
 BATCH_EVENTS = 8192
+BATCH_BYTES = 1 << 26
+
+
+def file_system(path: str):
+    """The Arrow file system of a path or URI, and the path in it."""
+    import pyarrow.fs as pafs
+
+    path = re.sub(r"^file:/+", "/", path)
+    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
 
 
 def framed_rows(name: str, seq: int, events: Iterable[Event]) -> Iterator[tuple]:
@@ -80,12 +91,14 @@ def _to_batch(cols: list[list]) -> pa.RecordBatch:
 def frame_file(name: str, seq: int, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
     """Arrow batches of one file's whole events, read from ``stream``."""
     cols: list[list] = [[] for _ in FRAMED_COLUMNS]
+    size = 0
     for row in framed_rows(name, seq, read_events(stream, name)):
         for c, v in zip(cols, row):
             c.append(v)
-        if len(cols[0]) >= BATCH_EVENTS:
+        size += len(row[9]) + len(row[11] or b"")
+        if len(cols[0]) >= BATCH_EVENTS or size >= BATCH_BYTES:
             yield _to_batch(cols)
-            cols = [[] for _ in FRAMED_COLUMNS]
+            cols, size = [[] for _ in FRAMED_COLUMNS], 0
     if cols[0]:
         yield _to_batch(cols)
 
@@ -102,6 +115,14 @@ def _frame_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield from frame_file(names[i], seqs[i], pa.BufferReader(contents[i].as_buffer()))
 
 
+def _frame_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, name, seq in zip(*(batch.column(c).to_pylist() for c in ("path", "_name", "_seq"))):
+            fs, place = file_system(path)
+            with fs.open_input_stream(place) as stream:
+                yield from frame_file(name, seq, stream)
+
+
 def binlog_file_rows(files: DataFrame) -> DataFrame:
     """Keep rows of a file listing whose last path segment is ``<base>.<digits>``."""
     name = last_path_segment("path")
@@ -121,5 +142,10 @@ def read_binlog(files: DataFrame) -> DataFrame:
 
 
 def read_binlog_dir(spark: SparkSession, path: str) -> DataFrame:
-    """Events of every binlog file in a folder (any Hadoop file system)."""
-    return read_binlog(spark.read.format("binaryFile").load(path))
+    """Events of every binlog file in a folder, as :func:`read_binlog` gives them.
+
+    Spark lists the folder and deals out the paths by file size; a task then
+    opens each of its files through Arrow and frames it as it streams in.
+    """
+    files = binlog_file_rows(spark.read.format("binaryFile").load(path).select("path"))
+    return files.select("path", "_name", file_suffix("_name").alias("_seq")).mapInArrow(_frame_paths, FRAMED_SCHEMA)

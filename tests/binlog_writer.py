@@ -11,6 +11,8 @@ import struct
 import zlib
 from dataclasses import dataclass, field
 
+import zstandard
+
 MAGIC = b"\xfebin"
 
 
@@ -238,3 +240,12 @@ class FileWriter:
 
     def bytes(self) -> bytes:
         return bytes(self.buf)
+
+
+def payload_body(inner: bytes) -> bytes:
+    """The body of a compressed transaction that holds the events ``inner``."""
+    comp = zstandard.ZstdCompressor().compress(inner)
+    fields = packed(1) + packed(len(packed(len(comp)))) + packed(len(comp))
+    fields += packed(2) + packed(1) + packed(0)
+    fields += packed(3) + packed(len(packed(len(inner)))) + packed(len(inner))
+    return fields + packed(0) + comp

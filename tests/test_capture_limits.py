@@ -57,10 +57,46 @@ def test_resume_after_a_file_without_row_events(spark, tmp_path):
     assert sorted(x.id for x in capture.resume_capture(log, None, str(tmp_path / "staged")).collect()) == [1, 2]
 
 
-def test_capture_refuses_what_it_would_lose(spark, tmp_path):
-    log = framed(spark, tmp_path, log_file("a-bin.000001", [1], extra=[(40, b"packed")]))
-    with pytest.raises(ValueError, match="compressed transaction in a-bin.000001"):
-        capture.capture_changes(log, None)
+def packed_transaction(*tables):
+    """A made-up compressed transaction with one INSERT of one row into each table."""
+    inner = bw.FileWriter("inner", crc=False)
+    for k, (table, value) in enumerate(tables):
+        inner.table_map(k, "shop", table, COLUMNS, [True])
+        inner.rows(30, k, COLUMNS, [[value]])
+    return 40, bw.payload_body(inner.bytes()[4:])
+
+
+def test_compressed_transactions_are_captured(spark, tmp_path):
+    packed = packed_transaction(("orders", 2), ("items", 3), ("orders", 4))
+    log = framed(spark, tmp_path, log_file("a-bin.000001", [1], extra=[packed]))
+    changes, versions = (x.collect() for x in capture.capture_changes(log, None))
+    at = max(x.binlog_position for x in changes)
+    found = [(x.id, x.inner_ix, x.event_table_name, json.loads(x.event_rows)[0]["COLUMN_1"]) for x in sorted(changes, key=lambda x: x.id)]
+    assert found == [(1, 0, "orders", 1), (2, 2, "orders", 2), (3, 4, "items", 3), (4, 6, "orders", 4)]
+    assert {x.schema_version for x in versions if x.event_table_name == "items"} == {f"a-bin.000001.{at}.3"}
+    assert {x.schema_version for x in changes} == {x.schema_version for x in versions}
+
+
+def test_archive_folder_is_captured_as_it_fills(spark, tmp_path):
+    folder, staged = tmp_path / "logs", str(tmp_path / "staged")
+    folder.mkdir()
+    column = lambda kind, since: ("shop", "items", "n", kind, "YES", "", None, "", 1, since)
+    catalog = spark.createDataFrame(
+        [column("int", 0), column("int unsigned", 9_999_999_999)],
+        "event_schema_name string, event_table_name string, column_name string, column_type string, is_nullable string, "
+        "column_key string, column_default string, column_extra string, ordinal_position int, valid_from long",
+    )
+    files = [
+        log_file("a-bin.999999", [1], "a-bin.1000000", extra=[packed_transaction(("items", -2))]),
+        log_file("a-bin.1000000", [3], extra=[packed_transaction(("items", -4), ("orders", 5))]),
+    ]
+    for path, content in [*files, ("notes.txt", b"not a log"), files[-1]]:
+        (folder / path.rsplit("/", 1)[-1]).write_bytes(content)
+        found = capture.capture_archive(spark, str(folder), catalog, staged)
+    values = [json.loads(x.event_rows)[0]["COLUMN_1"] for x in found.orderBy("id").collect()]
+    assert values == [1, -2, 3, -4, 5]
+    assert [x.id for x in found.orderBy("id").collect()] == [1, 2, 3, 4, 5]
+    assert found.where("event_table_name = 'items'").select("schema_version").distinct().count() == 1
 
 
 def test_bad_event_length_fails_with_its_place():

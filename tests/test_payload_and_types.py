@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 
 import pytest
-import zstandard
 
 import binlog_writer as bw
 from logtide.functions import rowcodec as rc
@@ -19,6 +18,7 @@ VECTORS = [
     (rc.TINY, 0, "FF", "-1"),
     (rc.INT24, 0, "FEFFFF", "-2"),
     (rc.DOUBLE, 8, "000000000000F83F", "1.5"),
+    (rc.FLOAT, 4, "CDCCCC3D", "0.1"),
     (rc.NEWDECIMAL, 0x040A, "8004D2162E", '"1234.5678"'),
     (rc.NEWDECIMAL, 0x040A, "7FFB2DE9D1", '"-1234.5678"'),
     (rc.DATE, 0, "22D00F", '"2024-01-02"'),
@@ -43,6 +43,10 @@ def test_cell_vectors(t, meta, hexbytes, expect):
     assert rc.cell(bytes.fromhex(hexbytes), 0, t, meta, False)[0] == expect
 
 
+def test_time_with_all_its_digits():
+    assert rc.cell(bytes.fromhex("7FCEFB"), 0, rc.TIME2, 0, False, time_micros=True)[0] == '"-03:04:05.000000"'
+
+
 def test_unsigned_and_wide_decimal():
     assert rc.cell(b"\xff" * 8, 0, rc.LONGLONG, 0, True)[0] == "18446744073709551615"
     big = bw.decimal_bytes("-" + "9" * 35 + "." + "1" * 30, 65, 30)
@@ -50,14 +54,6 @@ def test_unsigned_and_wide_decimal():
     assert rc.cell(b"\x00\x00\x00", 0, rc.DATE, 0, False)[0] == '"0000-00-00"'
 
 
-def _payload_event(inner: bytes) -> bytes:
-    comp = zstandard.ZstdCompressor().compress(inner)
-    fields = bw.packed(1) + bw.packed(len(bw.packed(len(comp)))) + bw.packed(len(comp))
-    fields += bw.packed(2) + bw.packed(1) + bw.packed(0)
-    fields += bw.packed(3) + bw.packed(len(bw.packed(len(inner)))) + bw.packed(len(inner))
-    return fields + bw.packed(0) + comp
-
-
 def test_expand_compressed_transaction(spark):
     inner = bw.FileWriter("inner", crc=False)
     inner.table_map(4, "db", "t", [bw.col_long()], [False])
@@ -65,8 +61,8 @@ def test_expand_compressed_transaction(spark):
     inner_bytes = inner.bytes()[4:]
     w = bw.FileWriter("c-bin.000001")
     w.format_description()
-    at = w.add(40, _payload_event(inner_bytes))
-    assert [e[1] for e in inner_events(_payload_event(inner_bytes))] == [19, 30]
+    at = w.add(40, bw.payload_body(inner_bytes))
+    assert [e[1] for e in inner_events(bw.payload_body(inner_bytes))] == [19, 30]
     log = read_binlog(spark.createDataFrame([("file:/c/c-bin.000001", w.bytes())], "path string, content binary"))
     expanded = expand_transactions(log)
     rows = expanded.filter("inner_ix > 0").orderBy("inner_ix").collect()
