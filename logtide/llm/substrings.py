@@ -12,7 +12,9 @@ anchor stands for all windows that pick it; their union is its context.
    exchange sorted runs of suffixes, front-coded so that a suffix holds only
    what differs from the one before, and merge them with loser trees that
    remember common prefixes and never compare them again. The merge yields the
-   common prefix lengths, from which all shared windows follow.
+   common prefix lengths, from which all shared windows follow. Where very
+   many contexts begin alike, as around a passage that much of the corpus
+   has, no task could hold them all; there each window is counted by hash.
 3. Texts are read again without the bytes that repeated windows cover.
 """
 
@@ -34,11 +36,16 @@ _GRAM = 12
 _PIECE_BYTES = 1 << 20
 #: Contexts that are merged together, on average, and bytes of suffixes that a task sorts at a time.
 _MERGE_ROWS = 20_000
+#: Contexts with the same core that are merged at most; of more, the windows are counted.
+_CROWD = 2_000
+#: Contexts whose windows are hashed at a time.
+_HASH_ROWS = 1_000
 _RUN_BYTES = 16 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _ANCHORS = "doc_id long, text_hash long, core long, context long, before int, after int, anchors array<int>"
 _RUNS = "part int, core array<long>, context array<long>, shared array<int>, rest array<binary>, left array<binary>"
 _SHARED = "core long, context long, before int, after int"
+_WINDOWS = "core long, context long, offset int, window long"
 
 
 @cache
@@ -184,6 +191,17 @@ def shared_windows(after: np.ndarray, after_shared: np.ndarray, left: list[bytes
     return most_before, most_after
 
 
+def context_windows(left: list[bytes], right: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window of some contexts: the context's place in the list, the anchor's offset in the window, and a hash."""
+    before, after = (np.array([len(x) for x in side], np.int64) for side in (left, right))
+    data = np.frombuffer(b"".join(x for both in zip(left, right, strict=True) for x in both), np.uint8)
+    n = before + after - length + 1
+    row = np.repeat(np.arange(len(n)), n)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    start = (np.cumsum(before + after) - before - after)[row] + step
+    return row, before[row] - step, _Hashes(data).of(start, start + length)
+
+
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """The bytes of each text covered by a string of ``length`` bytes that also starts elsewhere.
 
@@ -219,9 +237,10 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     own = ("doc_id", "text_hash", "anchor", "before", "after")
     places = found.select("*", F.size("anchors").alias("n"), F.col("anchors")[0].alias("anchor"))
     contexts = cut_lineage(places.groupBy("core", "context").agg(F.sum("n").alias("n"), *(F.first(x).alias(x) for x in own)))
-    mixed = contexts.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
-    mixed = cut_lineage(contexts.join(mixed, "core", "left_semi").select("core", "context", *own))
-    parts = max(1, -(-mixed.count() // _MERGE_ROWS))
+    mixed = contexts.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    mixed = cut_lineage(contexts.join(mixed, "core").select("core", "context", *own, (F.col("kinds") > _CROWD).alias("crowded")))
+    n_mixed, n_crowded = mixed.agg(F.count("*"), F.count_if("crowded")).first()
+    parts = max(1, -(-(n_mixed - n_crowded) // _MERGE_ROWS))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, list[tuple[bytes, bytes, int, int]]] = {}
@@ -241,7 +260,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
                 for x in of.as_py():
                     suffix = data[x["anchor"] : x["anchor"] + x["after"]].to_pybytes()
                     left = data[x["anchor"] - x["before"] : x["anchor"]].to_pybytes()
-                    waiting.setdefault(x["core"] % parts, []).append((suffix, left, x["core"], x["context"]))
+                    waiting.setdefault(-1 if x["crowded"] else x["core"] % parts, []).append((suffix, left, x["core"], x["context"]))
                     size += len(suffix) + len(left) + 200
                 if size > _RUN_BYTES:
                     yield from sorted_runs()
@@ -258,11 +277,38 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         key = lambda name: pa.array([table[name][order[i][0]][order[i][1]] for i in some], pa.int64())
         return pa.table([key("core"), key("context"), pa.array(before[some], pa.int32()), pa.array(reach[some], pa.int32())], ["core", "context", "before", "after"])
 
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in batch.to_pylist():
+                right, last = [], b""
+                for n, rest in zip(run["shared"], run["rest"], strict=True):
+                    last = last[:n] + rest
+                    right.append(last)
+                for k in range(0, len(right), _HASH_ROWS):
+                    some = slice(k, k + _HASH_ROWS)
+                    row, offset, window = context_windows(run["left"][some], right[some], length)
+                    of = [pa.array(np.array(run[x][some], np.int64)[row]) for x in ("core", "context")]
+                    yield pa.record_batch([*of, pa.array(offset.astype(np.int32)), pa.array(window.view(np.int64))], ["core", "context", "offset", "window"])
+
+    def counted(runs: DataFrame) -> DataFrame:
+        """What ``merge`` tells, for crowded cores: all windows of a context but those that no other one has."""
+        alone = runs.mapInArrow(windows, _WINDOWS).groupBy("core", "offset", "window").agg(F.count("*").alias("n"), F.min("context").alias("context"))
+        alone = alone.where("n = 1").groupBy("core", "context").agg(F.collect_list("offset").alias("alone"))
+        every = F.sequence(F.lit(length) - F.col("after"), F.col("before"))
+        found = mixed.where("crowded").join(alone, ["core", "context"], "left")
+        found = found.select("core", "context", F.array_except(every, F.coalesce("alone", F.array().cast("array<int>"))).alias("shared")).where(F.size("shared") > 0)
+        return found.select("core", "context", F.array_max("shared").alias("before"), (F.lit(length) - F.array_min("shared")).alias("after"))
+
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "text")
-    wanted = mixed.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("core", "context", "anchor", "before", "after")).alias("contexts"))
+    wanted = mixed.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("core", "context", "anchor", "before", "after", "crowded")).alias("contexts"))
     same = wanted["doc_id"].eqNullSafe(texts["id"]) & (wanted["text_hash"] == texts["hash"])
     partly = wanted.join(texts, same).select("text", "contexts").mapInArrow(runs, _RUNS)
-    partly = cut_lineage(partly.groupBy("part").applyInArrow(merge, _SHARED))
+    if n_crowded:
+        partly = cut_lineage(partly)
+        merged = partly.where("part >= 0").groupBy("part").applyInArrow(merge, _SHARED)
+        partly = cut_lineage(merged.union(counted(partly.where("part < 0"))))
+    else:
+        partly = cut_lineage(partly.groupBy("part").applyInArrow(merge, _SHARED))
     whole = contexts.where("n > 1").select("core", "context", "before", "after")
     repeats = whole.union(partly).groupBy("core", "context").agg(F.max("before").alias("before"), F.max("after").alias("after"))
     spans = found.select("doc_id", "text_hash", "anchors", "core", "context").join(repeats, ["core", "context"])

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from logtide.llm import substrings
 from logtide.llm.decontamination import find_contamination
 from logtide.llm.language import predict_languages
 from logtide.llm.mixing import mix, mixing_rates
@@ -101,12 +102,7 @@ def test_merge_runs_sorts_and_tells_common_prefixes():
         assert n == len(os.path.commonprefix([a, b]))
 
 
-@pytest.mark.parametrize("length", [30, 47])
-def test_remove_repeats_matches_plain_search(spark, length):
-    pick = random.Random(length)
-    passages = ["".join(pick.choices("abé", k=pick.randint(20, 90))) for _ in range(9)]
-    part = lambda: pick.choice(passages)[pick.randint(0, 9) :] if pick.random() < 0.5 else "".join(pick.choices("abcd ", k=pick.randint(1, 60)))
-    docs = [(i, "".join(part() for _ in range(pick.randint(0, 8)))) for i in range(80)] + ODD + [(950, "a" * 200)]
+def check_repeats(spark, docs, length):
     counts = Counter(b[s : s + length] for _, t in docs for b in [(t or "").encode()] for s in range(len(b) - length + 1))
     expected = []
     for doc, text in docs:
@@ -118,6 +114,31 @@ def test_remove_repeats_matches_plain_search(spark, length):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("length", [30, 47])
+def test_remove_repeats_matches_plain_search(spark, length):
+    pick = random.Random(length)
+    passages = ["".join(pick.choices("abé", k=pick.randint(20, 90))) for _ in range(9)]
+    part = lambda: pick.choice(passages)[pick.randint(0, 9) :] if pick.random() < 0.5 else "".join(pick.choices("abcd ", k=pick.randint(1, 60)))
+    docs = [(i, "".join(part() for _ in range(pick.randint(0, 8)))) for i in range(80)] + ODD + [(950, "a" * 200)]
+    check_repeats(spark, docs, length)
+
+
+def test_no_task_merges_all_contexts_of_a_common_passage(spark, monkeypatch):
+    pick = random.Random(5)
+    passage = "".join(pick.choices("abcdefgh", k=90))
+    some = lambda: "".join(pick.choices("ab", k=pick.randint(0, 25)))
+    docs = [(i, some() + passage[pick.randint(0, 3) :] + some()) for i in range(300)]
+    merge = substrings.shared_windows
+
+    def small_merge(after, after_shared, left, length):
+        assert len(left) < 200
+        return merge(after, after_shared, left, length)
+
+    monkeypatch.setattr(substrings, "shared_windows", small_merge)
+    monkeypatch.setattr(substrings, "_CROWD", 20, raising=False)
+    check_repeats(spark, docs, 30)
+
+
 def test_pieces_encode_like_whole_texts():
     encoder = PieceEncoder(default_tokenizer())
     for text in ["", " ", "a  b", "a \n b\n\n  c ", "x\t y", "it's I'll\n\n\n x", "one<|endoftext|> two", "é ñ　u", "1234 ab12 ###!!"]:
