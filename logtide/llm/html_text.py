@@ -34,24 +34,23 @@ _BLOCKS = set(
 _VOID = {"hr"}
 #: Elements that never hold an article's text.
 _ASIDE = set("nav header footer aside form dialog menu template select head svg button fieldset search".split())
-#: Words in class, id or role that mark the same kinds of elements.
-_ASIDE_NAME = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adverts?|advertisements?|advertising|banners?|breadcrumbs?|comments?|complementary|consent|contentinfo|"
+#: Words that mark the same kinds of elements where a class, id or role begins or ends with them. Words inside
+#: a name, and names such as has-sidebar, tell of what lies in an element or beside it.
+_WORDS = (
+    r"ads?|adverts?|advertisements?|advertising|banners?|breadcrumbs?|comments?|complementary|consent|contentinfo|"
     r"cookies?|disqus|footer|gdpr|header|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|popup|promos?|"
-    r"promoted|related|replies|respond|share|sharing|sidebars?|signup|social|sponsor(?:ed|s)?|subscribe|toolbar|widgets?)(?:$|[^a-z])"
+    r"promoted|related|replies|respond|share|sharing|sidebars?|signup|social|sponsor(?:ed|s)?|subscribe|toolbar"
 )
-_COMMENT_NAME = re.compile(r"(?:^|[^a-z])(?:comments?|reply|replies)(?:$|[^a-z])")
+_ASIDE_NAME = re.compile(rf"(?:{_WORDS}|widgets?)(?:[^a-z].*)?|(?!(?:no|has|with|without)[^a-z]).*[^a-z](?:{_WORDS})[^a-z]*", re.S)
+#: Names of reader comments, which can be longer than the article.
+_COMMENT_NAME = re.compile(r"(?:comments?|reply|replies|disqus)(?:[^a-z]+(?:area|list|section|thread))?[^a-z]*")
 #: An open element of these ends where the next one of its kind begins.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
-    if tag in _ASIDE:
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return bool((_COMMENT_NAME if tag == "article" else _ASIDE_NAME).search(names))
+def _named(names: re.Pattern, attributes: str) -> bool:
+    """Whether a class, id or role is one of ``names``."""
+    return bool(attributes) and any(names.fullmatch(x) for found in _NAMES.findall(attributes) for x in "".join(found).lower().split())
 
 
 def _path(parent: str, tag: str, attributes: str) -> str:
@@ -62,13 +61,28 @@ def _path(parent: str, tag: str, attributes: str) -> str:
 
 
 def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
-    """The blocks of text of a page in order: container path, text, and how many characters of it are links.
+    """The blocks of text of a page in order: container path, text, and how many characters of it are no links.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and reader comments are left out. A block's container is the outermost
-    ``article`` or else ``main`` around it, or else the element that holds it.
+    and reader comments are left out. An element that only its name marks as
+    one of these stays if it holds most of the page's text. A block's container
+    is the outermost ``article`` or else ``main`` around it, or else the element
+    that holds it.
     """
-    stack: list[tuple[str, str, str, bool]] = [("", "", "", False)]  # tag, path, container, left out
+    blocks = [(path, text, max(0, len(text) - 2 * links), marked) for path, text, links, marked in _all_blocks(html)]
+    held: dict[int, int] = {}
+    for _, _, score, marked in blocks:
+        for k in marked:
+            held[k] = held.get(k, 0) + score
+    half = sum(score for _, _, score, _ in blocks) / 2
+    for path, text, score, marked in blocks:
+        if all(held[k] > half for k in marked):
+            yield path, text, score
+
+
+def _all_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[int, ...]]]:
+    """Container path, text, characters in links, and the elements around it, by place, whose names mark them as no article."""
+    stack: list[tuple[str, str, str, bool, tuple[int, ...]]] = [("", "", "", False, ())]  # tag, path, container, left out, marked
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -76,9 +90,9 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
         nonlocal parts, linked
         text, links = " ".join("".join(parts).split()), linked
         parts, linked = [], 0
-        tag, path, container, out = stack[-1]
+        tag, path, container, out, marked = stack[-1]
         if text and not out:
-            yield container or (path.rpartition("/")[0] if tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre") else path), text, links
+            yield container or (path.rpartition("/")[0] if tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre") else path), text, links, marked
 
     def add(text: str) -> None:
         nonlocal linked
@@ -114,11 +128,14 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
             elif tag not in _VOID:
                 if stack[-1][0] == "p" or stack[-1][0] in _SIBLINGS.get(tag, ()):
                     stack.pop()
-                _, path, container, out = stack[-1]
+                _, path, container, out, marked = stack[-1]
                 path = _path(path, tag, found[3])
                 if tag == "article" and "/article" not in container or tag == "main" and not container:
                     container = path
-                stack.append((tag, path, container, out or _is_aside(tag, found[3])))
+                out = out or tag in _ASIDE or tag not in ("html", "body", "main") and _named(_COMMENT_NAME, found[3])
+                if not out and tag not in ("html", "body", "main", "article") and _named(_ASIDE_NAME, found[3]):
+                    marked = (*marked, start)
+                stack.append((tag, path, container, out, marked))
     add(html[at:start] if start >= 0 else html[at:])
     yield from block()
 
@@ -126,8 +143,8 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
 def container_scores(html: str) -> dict[str, int]:
     """Characters outside links in each container of a page."""
     scores: dict[str, int] = {}
-    for path, text, links in text_blocks(html):
-        scores[path] = scores.get(path, 0) + max(0, len(text) - 2 * links)
+    for path, _, score in text_blocks(html):
+        scores[path] = scores.get(path, 0) + score
     return scores
 
 
@@ -137,8 +154,8 @@ def main_text(html: str, winner: str | None) -> str:
     under = [text for path, text, _ in blocks if winner is not None and (path == winner or path.startswith(winner + "/"))]
     if not under and blocks:
         scores: dict[str, int] = {}
-        for path, text, links in blocks:
-            scores[path] = scores.get(path, 0) + max(0, len(text) - 2 * links)
+        for path, _, score in blocks:
+            scores[path] = scores.get(path, 0) + score
         best = max(scores, key=lambda x: scores[x])
         under = [text for path, text, _ in blocks if path == best or path.startswith(best + "/")]
     return "\n".join(under)

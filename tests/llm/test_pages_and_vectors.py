@@ -53,6 +53,10 @@ def test_unwanted_records_are_skipped_in_compressed_files():
         ('<article><p>text</p><div class="comments"><p>said</p></div></article><article class="comment">no</article>', "text"),
         ('<div class="sidebar-left">s</div><div id=main><p>Long enough text</p></div><form>f</form><script>if (a<b) "</p>"</script>', "Long enough text"),
         ("<article><p>1 < 2 <b>bold</b></p><p>cut off <a href='x", "1 < 2 bold\ncut off"),
+        ('<article><div class="elementor-widget-container"><p>one</p></div><div class="elementor-widget-container"><p>two</p></div></article>', "one\ntwo"),
+        ('<div class="content-area has-sidebar"><p>text</p></div><div class="left-sidebar"><p>side</p></div>', "text"),
+        ('<article><div class="header-fixed"><p>all of the text</p></div><div class="related-posts"><p>more</p></div></article>', "all of the text"),
+        ('<article><p>text</p><div id="comments"><p>more words than the article has</p></div></article>', "text"),
         ("", ""),
     ],
 )
