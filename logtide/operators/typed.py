@@ -1,8 +1,9 @@
-"""One table's changed rows as typed Spark columns.
+"""The changed rows of one version of a table as typed Spark columns.
 
-The catalog row set of a single table (its column list) is schema metadata,
-so it is read on the driver to build the projection; the rows themselves
-stay distributed. Cells are JSON literals, unwrapped with
+The version's layout says which columns there are and of which type; the
+catalog, which may describe a later layout, adds names, enum labels and
+signedness. Both are schema metadata of a single table, so they are read on
+the driver to build the projection; the rows themselves stay distributed. Cells are JSON literals, unwrapped with
 ``get_json_object`` and cast with ``try_cast`` so zero dates and other
 values Spark cannot hold become null instead of failing the job.
 """
@@ -14,6 +15,16 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtide.functions import rowcodec as rc
+from logtide.functions.names import file_suffix
+from logtide.operators.schemas import TABLE_KEYS, attach_schema_version, version_place
+
+_LOGGED = {
+    rc.TINY: "tinyint", rc.SHORT: "smallint", rc.INT24: "mediumint", rc.LONG: "int", rc.LONGLONG: "bigint",
+    rc.FLOAT: "float", rc.DOUBLE: "double", rc.DATE: "date", rc.YEAR: "year", rc.DATETIME: "datetime",
+    rc.DATETIME2: "datetime", rc.TIMESTAMP: "timestamp", rc.TIMESTAMP2: "timestamp", rc.ENUM: "enum", rc.SET: "set",
+}
+
 
 def spark_type(mysql_type: str) -> str:
     """Spark SQL type for a MySQL column type text."""
@@ -72,25 +83,47 @@ def typed_column(cell: Column, mysql_type: str) -> Column:
     return value.try_cast(st) if st != "string" else value
 
 
-def typed_rows(dml: DataFrame, catalog: DataFrame, schema: str, table: str) -> DataFrame:
-    """Rows of one table as typed columns named by the catalog, one per changed row image.
+def logged_type(code: int, meta: int, catalog_type: str | None) -> str:
+    """MySQL type text of a logged column; the catalog's type adds enum labels and signedness."""
+    known = (catalog_type or "").lower()
+    if code == rc.STRING:
+        code = {0xF7: rc.ENUM, 0xF8: rc.SET}.get(meta >> 8, code)
+    if code == rc.NEWDECIMAL:
+        return f"decimal({meta & 0xFF},{meta >> 8})"
+    if code == rc.BIT:
+        return f"bit({(meta >> 8) * 8 + (meta & 0xFF)})"
+    if code == rc.ENUM:
+        return catalog_type if known.startswith("enum(") else "smallint unsigned"
+    return _LOGGED.get(code, "text") + (" unsigned" if "unsigned" in known else "")
+
 
-    INSERT and UPDATE give their after-image, DELETE its before-image.
+def typed_rows(dml: DataFrame, catalog: DataFrame, schema: str, table: str, versions: DataFrame, version: str | None = None) -> DataFrame:
+    """Rows of one version of a table as typed columns, one per changed row image.
+
+    ``versions`` are the schema versions of the log, and ``version`` is the
+    ``schema_version`` of one of them, by default the table's newest. Columns
+    that the catalog does not have are named ``COLUMN_<position>``. INSERT and
+    UPDATE give their after-image, DELETE its before-image.
     """
-    columns = (
-        catalog.filter((F.col("event_schema_name") == schema) & (F.col("event_table_name") == table))
-        .select("ordinal_position", "column_name", "column_type")
-        .orderBy("ordinal_position")
-        .collect()
-    )
-    rows = dml.filter((F.col("event_schema_name") == schema) & (F.col("event_table_name") == table)).select(
-        "binlog_filename", "start_position", "event_type", F.posexplode("rows").alias("_ix", "_r")
-    )
+    of_table = (F.col("event_schema_name") == schema) & (F.col("event_table_name") == table)
+    described = {c.ordinal_position: c for c in catalog.filter(of_table).select("ordinal_position", "column_name", "column_type").collect()}
+    versions = versions.filter(of_table)
+    file, position = version_place(versions)
+    wanted = versions if version is None else versions.filter(F.col("schema_version") == version)
+    layout = wanted.orderBy(F.desc("binlog_timestamp"), file_suffix(file).desc(), position.desc()).first()
+    if layout is None and version is not None:
+        raise ValueError(f"{schema}.{table} has no version {version}")
+    if layout is None:  # the log does not have the table
+        columns = [(k, c.column_name, c.column_type) for k, c in sorted(described.items())]
+    else:
+        columns = []
+        for k, (code, meta) in enumerate(zip(layout.column_types, layout.column_meta, strict=True), 1):
+            c = described.get(k)
+            columns.append((k, c.column_name if c else f"COLUMN_{k}", logged_type(code, meta, c.column_type if c else None)))
+    rows = attach_schema_version(dml.filter(of_table), versions).filter(F.col("schema_version") == (layout.schema_version if layout else ""))
+    rows = rows.select("binlog_filename", "start_position", "event_type", F.posexplode("rows").alias("_ix", "_r"))
     image = F.when(F.col("event_type") == "DELETE", F.col("_r.before")).otherwise(F.col("_r.after"))
-    typed = [
-        typed_column(F.try_element_at(image, F.lit(c.ordinal_position)), c.column_type).alias(c.column_name)
-        for c in columns
-    ]
+    typed = [typed_column(F.try_element_at(image, F.lit(k)), mysql_type).alias(name) for k, name, mysql_type in columns]
     return rows.select(
         "binlog_filename", "start_position", (F.col("_ix") + 1).cast("int").alias("row_ix"), "event_type", *typed
     )

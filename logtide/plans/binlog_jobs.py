@@ -204,13 +204,16 @@ def events_manifest_from_files_job(spark: SparkSession, base_dir: str) -> DataFr
     )
 
 
-def typed_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The busiest table's changed rows as typed columns, named by the catalog."""
+def typed_rows_job(
+    spark: SparkSession, base_dir: str, schema: str = "shop", table: str = "orders", version: str | None = None
+) -> DataFrame:
+    """The changed rows of one version of a table, by default its newest, as typed columns."""
     from logtide.operators.typed import typed_rows
 
     log = _log(spark, base_dir)
     catalog = _catalog(spark, base_dir)
-    return typed_rows(decode.dml_events(log, catalog), catalog, "shop", "orders")
+    versions = cut_lineage(schemas.detect_schema_changes(decode.table_maps(log)))
+    return typed_rows(decode.dml_events(log, catalog), catalog, schema, table, versions, version)
 
 
 def expand_transactions_job(spark: SparkSession, base_dir: str) -> DataFrame:

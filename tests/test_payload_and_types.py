@@ -9,7 +9,7 @@ import pytest
 
 import binlog_writer as bw
 from logtide.functions import rowcodec as rc
-from logtide.operators import decode
+from logtide.operators import decode, schemas
 from logtide.operators.payload import expand_transactions, inner_events
 from logtide.operators.typed import typed_rows
 from logtide.sources.binlog import read_binlog
@@ -90,8 +90,31 @@ def test_typed_rows(spark):
         "event_schema_name string, event_table_name string, column_name string, column_type string, is_nullable string, "
         "column_key string, column_default string, column_extra string, ordinal_position int",
     )
-    out = typed_rows(decode.dml_events(log, catalog), catalog, "shop", "orders").orderBy("row_ix").collect()
+    versions = schemas.detect_schema_changes(decode.table_maps(log))
+    out = typed_rows(decode.dml_events(log, catalog), catalog, "shop", "orders", versions).orderBy("row_ix").collect()
     assert [(r.id, r.status, r.total, r.created_at) for r in out] == [
         (decimal.Decimal(2**64 - 1), "paid", decimal.Decimal("-10.50"), dt.datetime(2026, 2, 28, 23, 53, 29)),
         (decimal.Decimal(5), "new", decimal.Decimal("0.00"), None),
     ]
+
+
+def test_typed_rows_have_the_columns_of_their_version(spark):
+    old, new = [bw.col_long(), bw.col_varchar()], [bw.col_long(), bw.col_longlong(), bw.col_decimal(12, 2)]
+    w = bw.FileWriter("v-bin.000001")
+    w.format_description()
+    w.table_map(1, "db", "t", old, [False] * 2)
+    first = f"v-bin.000001.{len(w.bytes())}"
+    w.rows(30, 1, old, [[1, "text"]])
+    w.table_map(2, "db", "t", new, [False] * 3)
+    w.rows(30, 2, new, [[2, 2**40, "1.50"]])
+    log = read_binlog(spark.createDataFrame([("file:/v/v-bin.000001", w.bytes())], "path string, content binary"))
+    catalog = spark.createDataFrame(
+        [("db", "t", "id", "int", "NO", "PRI", None, "", 1), ("db", "t", "n", "bigint", "NO", "", None, "", 2)],
+        "event_schema_name string, event_table_name string, column_name string, column_type string, is_nullable string, "
+        "column_key string, column_default string, column_extra string, ordinal_position int",
+    )
+    dml, versions = decode.dml_events(log, catalog), schemas.detect_schema_changes(decode.table_maps(log))
+    rows = lambda version: [tuple(r)[4:] for r in typed_rows(dml, catalog, "db", "t", versions, version).collect()]
+    assert rows(first) == [(1, "text")]
+    assert rows(None) == [(2, 2**40, decimal.Decimal("1.50"))]
+    assert typed_rows(dml, catalog, "db", "t", versions).columns[4:] == ["id", "n", "COLUMN_3"]
