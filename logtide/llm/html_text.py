@@ -1,10 +1,11 @@
 """The main text of web pages, found by consensus among the pages of a host.
 
 Pages of a host are made from few templates, so their articles sit in the
-same place. Each page scores its containers by the text that they hold outside
-links. The scores of all pages of a host are summed by the container's path of
-tags and classes, without numbers, and each page is then read again, keeping
-what lies under the winning path.
+same place. Each page scores its elements by the text that they hold outside
+links. The scores of all pages of a host are summed by the element's path of
+tags and classes, without numbers. The deepest path that holds nearly all of the
+host's text wins, so that an article split over several elements stays whole.
+Each page is then read again, keeping what lies under the winning path.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.session import cut_lineage
+
 #: A comment, a declaration or a tag; attribute values may hold any character.
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-zA-Z][^>]*>""", re.S)
 _CUT_OFF = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
@@ -44,6 +47,9 @@ _WORDS = (
 _ASIDE_NAME = re.compile(rf"(?:{_WORDS}|widgets?)(?:[^a-z].*)?|(?!(?:no|has|with|without)[^a-z]).*[^a-z](?:{_WORDS})[^a-z]*", re.S)
 #: Names of reader comments, which can be longer than the article.
 _COMMENT_NAME = re.compile(r"(?:comments?|reply|replies|disqus)(?:[^a-z]+(?:area|list|section|thread))?[^a-z]*")
+#: The share of a host's text that the winning path holds at least, and how much of a page's text its main heading counts as.
+_NEARLY_ALL = 0.9
+_HEADING = 0.2
 #: An open element of these ends where the next one of its kind begins.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -61,27 +67,30 @@ def _path(parent: str, tag: str, attributes: str) -> str:
 
 
 def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
-    """The blocks of text of a page in order: container path, text, and how many characters of it are no links.
+    """The blocks of text of a page in order: container path, text, and its score.
 
+    The score is the number of characters outside links; a main heading, short
+    as it is, counts for more, since an article is not whole without it.
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and reader comments are left out. An element that only its name marks as
     one of these stays if it holds most of the page's text. A block's container
     is the outermost ``article`` or else ``main`` around it, or else the element
     that holds it.
     """
-    blocks = [(path, text, max(0, len(text) - 2 * links), marked) for path, text, links, marked in _all_blocks(html)]
+    found = list(_all_blocks(html))
+    blocks = [(path, text, max(0, len(text) - 2 * links), marked) for path, text, links, marked, _ in found]
     held: dict[int, int] = {}
     for _, _, score, marked in blocks:
         for k in marked:
             held[k] = held.get(k, 0) + score
-    half = sum(score for _, _, score, _ in blocks) / 2
-    for path, text, score, marked in blocks:
-        if all(held[k] > half for k in marked):
-            yield path, text, score
+    total = sum(score for _, _, score, _ in blocks)
+    for (path, text, score, marked), (*_, tag) in zip(blocks, found, strict=True):
+        if all(2 * held[k] > total for k in marked):
+            yield path, text, max(score, int(total * _HEADING)) if tag == "h1" and score else score
 
 
-def _all_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[int, ...]]]:
-    """Container path, text, characters in links, and the elements around it, by place, whose names mark them as no article."""
+def _all_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[int, ...], str]]:
+    """Container path, text, characters in links, the elements around it, by place, whose names mark them as no article, and tag."""
     stack: list[tuple[str, str, str, bool, tuple[int, ...]]] = [("", "", "", False, ())]  # tag, path, container, left out, marked
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
@@ -92,7 +101,7 @@ def _all_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[int, ...]]]:
         parts, linked = [], 0
         tag, path, container, out, marked = stack[-1]
         if text and not out:
-            yield container or (path.rpartition("/")[0] if tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre") else path), text, links, marked
+            yield container or (path.rpartition("/")[0] if tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre") else path), text, links, marked, tag
 
     def add(text: str) -> None:
         nonlocal linked
@@ -141,22 +150,28 @@ def _all_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[int, ...]]]:
 
 
 def container_scores(html: str) -> dict[str, int]:
-    """Characters outside links in each container of a page."""
-    scores: dict[str, int] = {}
+    """The score of each element's path on a page, with all that lies in it; the empty path is the whole page."""
+    own: dict[str, int] = {}
     for path, _, score in text_blocks(html):
-        scores[path] = scores.get(path, 0) + score
+        own[path] = own.get(path, 0) + score
+    scores: dict[str, int] = {}
+    for path, score in own.items():
+        while score:
+            scores[path] = scores.get(path, 0) + score
+            if not path:
+                break
+            path = path.rpartition("/")[0]
     return scores
 
 
 def main_text(html: str, winner: str | None) -> str:
-    """The blocks under the path ``winner``, or of the page's own best container if it has none there."""
+    """The blocks under the path ``winner``, or under the deepest path with nearly all of the page's text if it has none there."""
     blocks = list(text_blocks(html))
     under = [text for path, text, _ in blocks if winner is not None and (path == winner or path.startswith(winner + "/"))]
     if not under and blocks:
-        scores: dict[str, int] = {}
-        for path, _, score in blocks:
-            scores[path] = scores.get(path, 0) + score
-        best = max(scores, key=lambda x: scores[x])
+        scores = container_scores(html)
+        able = [path for path, score in scores.items() if score >= _NEARLY_ALL * scores[""]]
+        best = max(able, key=lambda x: (x.count("/"), scores[x], x), default="")
         under = [text for path, text, _ in blocks if path == best or path.startswith(best + "/")]
     return "\n".join(under)
 
@@ -183,8 +198,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pa.record_batch(columns, ["host", "path", "score"])
 
     votes = pages.select("host", "html").mapInArrow(vote, "host string, path string, score long")
-    votes = votes.groupBy("host", "path").agg(F.sum("score").alias("score"))
-    winners = votes.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("winner"))
+    votes = cut_lineage(votes.groupBy("host", "path").agg(F.sum("score").alias("score")))
+    able = votes.join(votes.where("path = ''").select("host", F.col("score").alias("total")), "host").where(F.col("score") >= _NEARLY_ALL * F.col("total"))
+    depth = F.char_length("path") - F.char_length(F.replace("path", F.lit("/")))
+    winners = able.groupBy("host").agg(F.max_by("path", F.struct(depth, "score", "path")).alias("winner"))
 
     def extract(html: pa.Array, winner: pa.Array) -> pa.Array:
         return pa.array([main_text(x.as_py() or "", y.as_py()) for x, y in zip(html, winner, strict=True)], pa.string())

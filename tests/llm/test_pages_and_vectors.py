@@ -72,6 +72,14 @@ def test_pages_of_a_host_agree(spark):
     assert found[9] == "short" and found[10] == ""
 
 
+def test_articles_in_several_elements_stay_whole(spark):
+    split = '<div class="content"><h1>Title {0}</h1><div class="intro"><p>{1}</p></div><div class="text"><p>{2}</p><ul><li>{2}</li><li>{2}</li></ul></div></div><div class="box"><p>box</p></div>'
+    pages = [(k, f"http://s.example/{k}", split.format(k, "an intro " * 9, "a longer text " * 9)) for k in range(3)]
+    found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    text = ("a longer text " * 9).strip()
+    assert {x.page_id: x.text for x in found} == {k: "\n".join([f"Title {k}", ("an intro " * 9).strip(), text, text, text]) for k in range(3)}
+
+
 def test_vector_links_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 20)
     draw = np.random.default_rng(5)
