@@ -3,7 +3,7 @@
 Documents need not belong to one domain. A naive Bayes classifier learns the
 domains from labelled rows and gives each document a share in each of them.
 Then every document gets a rate, the number of times it is wanted. The rates
-are the nonnegative least-squares solution that brings each domain's expected
+are the least-squares solution, nonnegative or at least 1 if all texts are to stay, that brings each domain's expected
 number of words to its target, found by projected gradient steps: a step sums
 the domains' words over all documents, and moves each rate by what the
 document's own domains lack. Only those few sums reach the driver.
@@ -78,12 +78,13 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float],
     if used:
         part = {k: weights[domains[k]] / sum(weights[domains[j]] for j in used) for k in used}
         total = total_words or max(there[k] / part[k] for k in used)
+        least = F.lit(0.0 if total_words else 1.0)
         now = there
         for _ in range(steps):
             lack = {k: (part[k] * total - now[k]) / there[k] for k in used}
             if max(abs(lack[k]) * there[k] for k in used) <= 1e-4 * total:
                 break
-            rate = F.greatest(F.lit(0.0), rate + _add([p[k] * x for k, x in lack.items()]))
+            rate = F.greatest(least, rate + _add([p[k] * x for k, x in lack.items()]))
             now = sums(rate)
     rated = shares.withColumn("rate", rate)
     spread = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)

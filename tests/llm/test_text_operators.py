@@ -186,6 +186,15 @@ def test_mixing_reaches_targets_and_drops_nothing(spark, mid_dir):
     assert mixed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_mixing_keeps_documents_when_others_belong_to_several_domains(spark):
+    texts = [("en", "the cat sat on the mat")] * 40 + [("de", "die Katze lag auf der Matte")] * 10 + [(None, "zzz yyy xxx www vvv uuu")] * 30
+    docs = spark.createDataFrame([(k, text, lang) for k, (lang, text) in enumerate(texts)], "doc_id long, text string, domain string")
+    rates = mixing_rates(docs, docs.select("doc_id", "domain"), {"en": 0.5, "de": 0.5}).collect()
+    assert len(rates) == 80 and min(x.copies for x in rates) >= 1
+    words = {d: sum(x.rate * x.n_words * x.shares[d] for x in rates) for d in ("en", "de")}
+    assert words["en"] == pytest.approx(words["de"], rel=0.05)
+
+
 def test_operators_on_empty_tables(spark):
     none = table(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
