@@ -4,16 +4,20 @@ Sequence numbers are dense per server in log order. Rather than one window
 over a whole server (which would put a server's entire log in one task), each
 file is numbered by its own window and offset by the running total of the
 row counts of the server's earlier files. The per-file count table has one
-row per file, so it is tiny compared with the events it numbers.
+row per file, so it is tiny compared with the events it numbers. Ranks over a
+whole table are counted in the same way, over sorted ranges instead of files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.names import file_suffix, log_base
 from logtide.operators.reports import MANIFEST_KEYS
+from logtide.session import cut_lineage
 
 
 def assign_sequence(
@@ -41,17 +45,23 @@ def assign_sequence(
     )
 
 
-def order_for_export(manifest: DataFrame) -> DataFrame:
-    """Rank manifest rows by earliest binlog time, ties by file, schema, table.
+def rank_rows(df: DataFrame, order: list[str | Column], out: str = "rank") -> DataFrame:
+    """Number all rows from 1 in the given order, which should leave few ties.
 
-    The manifest has one row per file and table and is written as one sorted
-    file, so a single ordered window over it is the natural plan.
+    Rows are sorted in ranges, each in its own task. A row's rank is its place
+    in its range plus the sizes of the ranges before; only those sizes, one
+    for each task, reach the driver.
     """
-    w = Window.orderBy("min_binlog_timestamp", *MANIFEST_KEYS)
-    return manifest.select(*MANIFEST_KEYS, "min_binlog_timestamp").withColumn(
-        "export_rank", F.row_number().over(w).cast("bigint")
-    )
+    # The id holds the number of the range in its upper bits and the place in the range in the lower 33.
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    placed = cut_lineage(placed.withColumns({"_range": F.shiftright("_at", 33), "_at": F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))}))
+    sizes = sorted(placed.groupBy("_range").count().collect())
+    before = accumulate((n for _, n in sizes), initial=0)
+    offsets = df.sparkSession.createDataFrame([(k, n) for (k, _), n in zip(sizes, before)], "_range long, _before long")
+    return placed.join(offsets, "_range").withColumn(out, F.col("_before") + F.col("_at") + 1).drop("_range", "_at", "_before")
 
 
-def sort_manifest(manifest: DataFrame) -> DataFrame:
-    return manifest.orderBy("min_binlog_timestamp", *MANIFEST_KEYS)
+def order_for_export(manifest: DataFrame) -> DataFrame:
+    """Rank manifest rows by earliest binlog time, ties by file, schema, table."""
+    rows = manifest.select(*MANIFEST_KEYS, "min_binlog_timestamp")
+    return rank_rows(rows, ["min_binlog_timestamp", *MANIFEST_KEYS], "export_rank")

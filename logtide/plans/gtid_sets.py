@@ -48,7 +48,3 @@ def gtid_contained_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def gtid_equal_job(spark: SparkSession, base_dir: str) -> DataFrame:
     sets = _sets(spark, base_dir)
     return gtid.gtid_equal(gtid.gtid_intervals(sets), gtid.consecutive_pairs(sets))
-
-
-def with_set_id(df: DataFrame, col: str = "set_id") -> DataFrame:
-    return df.withColumn(col, F.col(col).cast("bigint"))
