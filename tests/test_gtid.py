@@ -1,7 +1,9 @@
-"""GTID set operators against plain-Python set semantics and the classic cases."""
+"""GTID set operators against plain-Python sets of whole numbers."""
 
 from __future__ import annotations
 
+import random
+
 import pandas as pd
 import pytest
 
@@ -9,84 +11,81 @@ import gtid_brute as ref
 from logtide.operators import gtid
 from logtide.plans import gtid_sets as jobs
 
-U = "3e11fa47-71ca-11e1-9e33-c80aa9429562"
-A = "11111111-1111-1111-1111-111111111111"
-B = "22222222-2222-2222-2222-222222222222"
+HOSTS = [f"{k:08x}-0000-4000-8000-00000000beef" for k in (7, 0xA1, 0xFFFF)]
 
 
 def _sets_df(spark, rows):
     return spark.createDataFrame(rows, "set_id bigint, source_host string, gtid_set string")
 
 
-def _fmt(spark, rows):
-    sets = _sets_df(spark, rows)
-    ok = gtid.parse_sets(sets).filter("well_formed")
-    return {r.set_id: r.gtid_text for r in gtid.gtid_format(gtid.gtid_intervals(sets), ok).collect()}
-
-
-def test_classic_formatting(spark):
-    cases = {
-        1: (f"{U}:1-191", f"{U}:1-191"),
-        2: (f"{U}:1-191:192-199", f"{U}:1-199"),
-        3: (f"{U}:1-191:193-199", f"{U}:1-191:193-199"),
-        4: (f"{U}:1-191:193-199:1000-1033", f"{U}:1-191:193-199:1000-1033"),
-        5: (
-            f"{U}:1-191:192-199:1000-1033:1035-1036:1038-1039",
-            f"{U}:1-199:1000-1033:1035-1036:1038-1039",
-        ),
-        6: ("", ""),
-        7: (f"{U}:1-2:4-5:6-7", f"{U}:1-2:4-7"),
-        8: (f"{U}:5-9:1-6,\n{U}:20", f"{U}:1-9:20-20"),
-        9: (f"{B}:3,{A}:1-2,", f"{A}:1-2,{B}:3-3"),
-    }
-    got = _fmt(spark, [(k, "h", v[0]) for k, v in cases.items()])
-    assert got == {k: v[1] for k, v in cases.items()}
+def _members(text):
+    """The (server, number) pairs of a set text."""
+    found = set()
+    for entry in filter(None, text.replace("\n", "").split(",")):
+        host, *parts = entry.split(":")
+        for part in parts:
+            first, _, last = part.partition("-")
+            found |= {(host, k) for k in range(int(first), int(last or first) + 1)}
+    return found
+
+
+def _random_text(pick):
+    """A set as a server might print it: unsorted, overlapping, with repeated servers and line ends."""
+    interval = lambda: "-".join(map(str, sorted({pick.randint(0, 40), pick.randint(0, 40)})))
+    entries = [":".join([pick.choice(HOSTS), *(interval() for _ in range(pick.randint(1, 4)))]) for _ in range(pick.randint(0, 4))]
+    return pick.choice([",", ",\n"]).join(entries)
+
+
+def test_printed_sets_have_the_same_members_in_canonical_form(spark):
+    pick = random.Random(11)
+    texts = {k: _random_text(pick) for k in range(60)}
+    sets = _sets_df(spark, [(k, "h", t) for k, t in texts.items()])
+    printed = {r.set_id: r.gtid_text for r in gtid.gtid_format(gtid.gtid_intervals(sets), sets).collect()}
+    for k, text in texts.items():
+        assert _members(printed[k]) == _members(text)
+        assert printed[k] == ref.fmt(ref.parse(text))
 
 
 def test_malformed_sets_are_quarantined(spark):
-    rows = [(1, "h", U), (2, "h", f"{U}:x"), (3, "h", f"{U}:5-3"), (4, "h", None), (5, "h", f"{U}:1-2")]
+    rows = [(1, "h", HOSTS[0]), (2, "h", f"{HOSTS[0]}:x"), (3, "h", f"{HOSTS[0]}:5-3"), (4, "h", None), (5, "h", f"{HOSTS[0]}:1-2")]
     sets = _sets_df(spark, rows)
     q = {r.set_id: r.reason for r in gtid.quarantine(sets).collect()}
     assert q == {1: "malformed", 2: "malformed", 3: "malformed", 4: "null"}
-    assert [tuple(r) for r in gtid.gtid_intervals(sets).collect()] == [(5, U, 1, 2)]
-
-
-def test_add_bridges_and_extends(spark):
-    sets = _sets_df(spark, [(1, "h", f"{A}:3-5"), (2, "h", f"{A}:3-4:6-7")])
-    adds = spark.createDataFrame(
-        [(1, f"{A}:2"), (1, f"{A}:4"), (1, f"{A}:5"), (1, f"{A}:7"), (1, f"{B}:9"), (1, f"{A}:0"), (2, f"{A}:5")],
-        "set_id bigint, gtid string",
-    )
-    merged = gtid.gtid_add(gtid.gtid_intervals(sets), sets, adds)
-    text = {r.set_id: r.gtid_text for r in gtid.gtid_format(merged, sets).collect()}
-    assert text == {1: f"{A}:0-0:2-5:7-7,{B}:9-9", 2: f"{A}:3-7"}
-
-
-def test_replace_overwrites(spark):
-    sets = _sets_df(spark, [(1, "h", f"{U}:1-191")])
-    repl = spark.createDataFrame([(1, f"{U}:{n}") for n in range(1, 191)], "set_id bigint, gtid string")
-    out = gtid.gtid_replace(gtid.gtid_intervals(sets), sets, repl)
-    assert [tuple(r) for r in out.collect()] == [(1, U, 1, 190)]
-
-
-def test_containment_matrix(spark):
-    texts = ["", f"{U}:1-191", f"{U}:192-199", f"{U}:1-191:192-199", f"{U}:1-191:193-199", f"{U}:2-199", f"{U}:1-200"]
-    inside = {0: {0, 1, 2, 3, 4, 5, 6}, 1: {1, 3, 4, 6}, 2: {2, 3, 5, 6}, 3: {3, 6}, 4: {3, 4, 6}, 5: {3, 5, 6}, 6: {6}}
-    rows, pairs = [], []
-    sid = 0
-    for i, ta in enumerate(texts):
-        for j, tb in enumerate(texts):
-            host = f"h{i}-{j}"
-            rows += [(sid, host, ta), (sid + 1, host, tb)]
-            pairs.append((sid, i, j))
-            sid += 2
+    assert [tuple(r) for r in gtid.gtid_intervals(sets).collect()] == [(5, HOSTS[0], 1, 2)]
+
+
+def test_adding_and_replacing_match_plain_sets(spark):
+    pick = random.Random(12)
+    texts = {k: _random_text(pick) for k in range(40)}
+    more = [(pick.randint(0, 39), pick.choice(HOSTS), pick.randint(0, 45)) for _ in range(200)]
+    sets = _sets_df(spark, [(k, "h", t) for k, t in texts.items()])
+    ids = spark.createDataFrame([(k, f"{host}:{n}") for k, host, n in more], "set_id bigint, gtid string")
+    added, replaced = ({k: _members(t) for k, t in texts.items()} for _ in range(2))
+    for k, host, _ in more:
+        replaced[k] = {x for x in replaced[k] if x[0] != host}
+    for k, host, n in more:
+        added[k].add((host, n))
+        replaced[k].add((host, n))
+    for operator, expected in ((gtid.gtid_add, added), (gtid.gtid_replace, replaced)):
+        found = operator(gtid.gtid_intervals(sets), sets, ids)
+        printed = {r.set_id: r.gtid_text for r in gtid.gtid_format(found, sets).collect()}
+        assert {k: _members(t) for k, t in printed.items()} == expected
+
+
+def test_containment_and_equality_match_plain_sets(spark):
+    pick = random.Random(13)
+    rows, expected = [], {}
+    for k in range(80):
+        earlier = _random_text(pick)
+        # Half of the later sets hold the earlier one, and some are equal to it.
+        later = ",".join(filter(None, [earlier if k % 2 else "", _random_text(pick) if k % 3 else ""]))
+        rows += [(2 * k, f"h{k}", earlier), (2 * k + 1, f"h{k}", later)]
+        expected[2 * k] = (_members(earlier) <= _members(later), _members(earlier) == _members(later))
     sets = _sets_df(spark, rows)
-    got = {r.a_set_id: r.contained for r in jobs.gtid.gtid_contained(gtid.gtid_intervals(sets), gtid.consecutive_pairs(sets)).collect()}
-    for a, i, j in pairs:
-        assert got[a] == (j in inside[i]), (i, j)
-    eq = {r.a_set_id: r.equal for r in gtid.gtid_equal(gtid.gtid_intervals(sets), gtid.consecutive_pairs(sets)).collect()}
-    for a, i, j in pairs:
-        assert eq[a] == (ref.parse(texts[i]) == ref.parse(texts[j]))
+    intervals, pairs = gtid.gtid_intervals(sets), gtid.consecutive_pairs(sets)
+    contained = {r.a_set_id: r.contained for r in gtid.gtid_contained(intervals, pairs).collect()}
+    equal = {r.a_set_id: r.equal for r in gtid.gtid_equal(intervals, pairs).collect()}
+    assert {k: (contained[k], equal[k]) for k in contained} == expected
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
