@@ -304,6 +304,21 @@ def rebuild_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(rebuilt.schema).parquet(out).select(*rebuilt.columns)
 
 
+def row_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All versions of all table rows, to read tables as of any moment of the log."""
+    catalog = schemas.read_catalog(read_table(spark, base_dir, "column_catalog"))
+    return history.row_history(staged_events(spark, base_dir), catalog)
+
+
+def undo_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The changes that take all tables back to before the log, the last one first."""
+    undone = history.undo_changes(staged_events(spark, base_dir))
+    return undone.select(
+        "id", "log_base", "undo_seq", "binlog_filename", "binlog_position", "binlog_timestamp", *schemas.TABLE_KEYS,
+        "event_type", "schema_version", "event_row_count", "event_rows",
+    )
+
+
 def write_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_work_dir(spark, "export")
     sinks.write_events(named_events_job(spark, base_dir), out)

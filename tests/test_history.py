@@ -29,8 +29,8 @@ def test_rows_keep_the_names_of_their_time(spark):
 
 
 def _replay(events, catalog):
-    """The same in plain Python, one change after the other."""
-    keys, stored = {}, {}
+    """The versions of all rows in plain Python, one change after the other: by key, the change that stored each and the one that ended it."""
+    keys, versions = {}, {}
     for c in catalog:
         if c.column_key == "PRI":
             keys.setdefault((c.event_schema_name, c.event_table_name), set()).add(c.ordinal_position)
@@ -39,21 +39,51 @@ def _replay(events, catalog):
         table = e.event_schema_name, e.event_table_name
         if table not in keys:
             continue
-        key = lambda image: (e.binlog_filename.rsplit(".", 1)[0], *table, json.dumps([image.get(f"COLUMN_{k}") for k in sorted(keys[table])]))
         for ix, row in enumerate(json.loads(e.event_rows), start=1):
-            if e.event_type != "INSERT":
-                stored.pop(key(row["before"] if e.event_type == "UPDATE" else row), None)
-            if e.event_type != "DELETE":
-                stored[key(row["after"] if e.event_type == "UPDATE" else row)] = (e.id, ix)
-    return stored
+            images = row if e.event_type == "UPDATE" else {"before": row} if e.event_type == "DELETE" else {"after": row}
+            for side in ("before", "after"):
+                if side in images:
+                    key = json.dumps([images[side].get(f"COLUMN_{k}") for k in sorted(keys[table])])
+                    own = versions.setdefault((e.binlog_filename.rsplit(".", 1)[0], *table, key), [])
+                    if own and own[-1][1] is None:
+                        own[-1][1] = e
+                    if side == "after":
+                        own.append([(e.id, ix), None])
+    return versions
 
 
-def test_rebuilt_tables_equal_a_replay(spark, small_dir):
+def test_rebuilt_tables_and_row_versions_equal_a_replay(spark, small_dir):
     events, catalog = staged_events(spark, small_dir), read_catalog(read_table(spark, small_dir, "column_catalog"))
+    versions = _replay(events.collect(), catalog.collect())
+    key = lambda x: (x.log_base, x.event_schema_name, x.event_table_name, json.dumps(json.loads(x.primary_key)))
     found = history.rebuild_tables(events, catalog).collect()
-    got = {(x.log_base, x.event_schema_name, x.event_table_name, json.dumps(json.loads(x.primary_key))): (x.last_id, x.last_row_ix) for x in found}
+    got = {key(x): (x.last_id, x.last_row_ix) for x in found}
     assert len(got) == len(found) > 0
-    assert got == _replay(events.collect(), catalog.collect())
+    assert got == {k: own[-1][0] for k, own in versions.items() if own and own[-1][1] is None}
+    found = history.row_history(events, catalog).collect()
+    got = {(x.id, x.event_row_ix): (key(x), x.version_no, x.valid_to, x.ended_by) for x in found}
+    assert len(got) == len(found)
+    end = lambda e: (e.binlog_timestamp_fmt, e.event_type) if e else (None, None)
+    assert got == {change: (k, n, *end(e)) for k, own in versions.items() for n, (change, e) in enumerate(own, start=1)}
+
+
+def test_undone_changes_lead_back(spark, small_dir):
+    events = staged_events(spark, small_dir)
+    undone = history.undo_changes(events)
+    place = lambda e: (int(e.binlog_filename.rsplit(".", 1)[1]), e.binlog_position, e.id)
+    servers, opposite = {}, {"INSERT": "DELETE", "DELETE": "INSERT", "UPDATE": "UPDATE"}
+    for e in sorted(events.collect(), key=place, reverse=True):
+        servers.setdefault(e.binlog_filename.rsplit(".", 1)[0], []).append(e)
+    expected = {}
+    for base, own in servers.items():
+        for n, e in enumerate(own, start=1):
+            rows = json.loads(e.event_rows)[::-1]
+            rows = [{"before": x["after"], "after": x["before"]} for x in rows] if e.event_type == "UPDATE" else rows
+            expected[e.id, base] = (n, opposite[e.event_type], rows)
+    assert {(x.id, x.log_base): (x.undo_seq, x.event_type, json.loads(x.event_rows)) for x in undone.collect()} == expected
+    again = history.undo_changes(undone.select(events.columns)).select("id", "event_type", "event_rows").collect()
+    same = {x.id: (x.event_type, json.loads(x.event_rows)) for x in events.collect()}
+    assert {x.id: (x.event_type, json.loads(x.event_rows)) for x in again} == same
 
 
 def test_a_row_that_changes_its_key_moves(spark):
