@@ -28,7 +28,8 @@ from logtide.functions.names import file_suffix, log_base, order_key
 from logtide.operators import decode, ordering, schemas
 from logtide.operators.payload import expand_transactions
 from logtide.session import cut_lineage, new_work_dir
-from logtide.sources.binlog import FRAMED_COLUMNS, read_binlog, read_binlog_dir
+from logtide.sources.binlog import list_binlog_dir, read_binlog, read_binlog_parts
+from logtide.sources.framing import ROTATE, TABLE_MAP
 from logtide.sources.tables import read_table
 
 CHANGE_COLUMNS = [
@@ -67,14 +68,15 @@ def stage_log(files: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/log")
 
 
-def capture_archive(spark: SparkSession, folder: str, catalog: DataFrame, staged_dir: str) -> DataFrame:
+def capture_archive(spark: SparkSession, folder: str, catalog: DataFrame | None, staged_dir: str) -> DataFrame:
     """Capture the log files in a folder, of any number of servers, into the staged tables of ``staged_dir``.
 
-    Files are opened by path where they are framed. Files that arrive later are
-    captured by another call, which continues ids and schema versions; what is
-    staged already is not staged again. Returns all staged changes.
+    Another call captures what was added since: files that arrived, and events
+    appended to a file that its server is still writing. Only that part is
+    read. Ids and schema versions continue. Returns all staged changes.
     """
-    return stage_changes(cut_lineage(read_binlog_dir(spark, folder)), catalog, staged_dir)
+    log = read_binlog_parts(new_parts(list_binlog_dir(spark, folder), read_progress(spark, staged_dir)))
+    return stage_changes(cut_lineage(log), catalog, staged_dir)
 
 
 def log_of_tables(spark: SparkSession, base_dir: str, purpose: str = "log") -> DataFrame:
@@ -186,12 +188,14 @@ def with_catalog(versions: DataFrame, catalog: DataFrame | None) -> DataFrame:
     return versions.select(*versions.columns, F.lit(None).cast(info).alias("table_info"))
 
 
-def last_ids(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(log_base("binlog_filename").alias("log_base")).agg(F.max("id").alias("last_id"))
-
-
 # ---------------------------------------------------------------- staged tables
 
+#: How far each server's log is captured: its last event, where the table maps in force there are by table id, and its last id.
+PROGRESS_SCHEMA = (
+    "log_base string, last struct<file_seq:bigint,start_position:bigint,binlog_filename:string,binlog_position:bigint,"
+    "type_code:int,body:binary>, maps map<string,bigint>, last_id bigint"
+)
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -200,116 +204,134 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def stage_changes(log: DataFrame, catalog: DataFrame | None, staged_dir: str) -> DataFrame:
-    """Append a log's change events and schema versions to staged tables; rerunning adds nothing.
+def overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
+    """Write ``df`` replacing only the partitions it holds (idempotent per batch id)."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
-    Of each file, only events after the last one staged are captured; ids and
-    schema versions continue from the staged ones. Changes are stamped with
-    ``inserted_at`` at staging time, and schema versions are appended with
-    their catalog description.
-    """
-    spark = log.sparkSession
-    ev_path, sc_path = f"{staged_dir}/binlog_events", f"{staged_dir}/schema_changes"
-    stamp = F.current_timestamp().cast("timestamp_ntz")
-    state = None
-    if _exists(spark, ev_path) and _exists(spark, sc_path):
-        have = spark.read.schema(STAGED_SCHEMA).parquet(ev_path)
-        done = have.groupBy("binlog_filename").agg(F.max("binlog_position").alias("_done"))
-        log = log.join(done, "binlog_filename", "left").filter(F.col("_done").isNull() | (F.col("binlog_position") > F.col("_done"))).drop("_done")
-        state = CaptureState(versions=cut_lineage(spark.read.schema(HISTORY_SCHEMA).parquet(sc_path)), last_ids=cut_lineage(last_ids(have)))
-    changes, versions = capture_changes(log, catalog, state)
-    changes.withColumn("inserted_at", stamp).write.mode("append").parquet(ev_path)
-    history = with_catalog(versions, catalog)
-    if _exists(spark, sc_path):
-        key = ["event_schema_name", "event_table_name", "schema_version"]
-        history = history.join(spark.read.parquet(sc_path).select(*key), key, "left_anti")
-    history.withColumn("created_at", stamp).write.mode("append").parquet(sc_path)
-    return spark.read.parquet(ev_path)
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's rows to a table staged batch by batch; a repeated batch replaces its rows, also if it has none now."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-def read_staged_versions(spark: SparkSession, staged_dir: str) -> DataFrame | None:
-    path = f"{staged_dir}/schema_changes"
-    return spark.read.parquet(path) if _exists(spark, path) else None
 
+def read_batches(spark: SparkSession, path: str, schema: str, last_batch: int) -> DataFrame:
+    """The rows of a staged table up to a batch, with their ``batch_id``."""
+    if last_batch < 0 or not _exists(spark, path):
+        return spark.createDataFrame([], f"{schema}, batch_id int")
+    return spark.read.schema(f"{schema}, batch_id int").parquet(path).where(F.col("batch_id") <= last_batch)
 
-# ---------------------------------------------------------------- increments
 
+def last_batch(spark: SparkSession, staged: str, before: int | None = None) -> int:
+    """The last complete batch, or -1. A batch is complete once its progress is written, which comes last."""
+    if not _exists(spark, f"{staged}/progress"):
+        return -1
+    batches = spark.read.schema("log_base string, batch_id int").parquet(f"{staged}/progress")
+    found = batches.where(F.lit(True) if before is None else F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+    return -1 if found is None else found
 
-def overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    """Write ``df`` replacing only the partitions it holds (idempotent per batch id)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
+def read_progress(spark: SparkSession, staged: str, before: int | None = None) -> DataFrame:
+    """How far each server was captured by the last complete batch (``PROGRESS_SCHEMA``)."""
+    last = last_batch(spark, staged, before)
+    return read_batches(spark, f"{staged}/progress", PROGRESS_SCHEMA, last).where(F.col("batch_id") == last).drop("batch_id")
 
-def _staged(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A table staged batch by batch; batches without rows may have left it without a file."""
-    return spark.read.schema(f"{schema}, batch_id int").parquet(path)
 
+def new_parts(files: DataFrame, progress: DataFrame) -> DataFrame:
+    """What to read of ``files`` (``path``, ``name``, ``seq``, ``end``) after ``progress``: whole files, or what was appended to one."""
+    done = progress.select(F.col("log_base").alias("_base"), F.col("last.file_seq").alias("_seq"), F.col("last.binlog_position").alias("_at"), F.col("maps").alias("_maps"))
+    parts = files.join(done, log_base("name") == F.col("_base"), "left").where("_seq is null or seq >= _seq")
+    same = F.coalesce(F.col("seq") == F.col("_seq"), F.lit(False))
+    start = F.when(same, F.col("_at")).otherwise(4)
+    maps = F.when(same, F.map_values("_maps")).otherwise(F.array().cast("array<bigint>"))
+    return parts.select("path", "name", "seq", start.cast("bigint").alias("start"), "end", maps.alias("maps")).where(F.col("end") > F.col("start"))
 
-def staged_history(spark: SparkSession, staged: str) -> DataFrame:
-    """The schema versions staged by increments, with their ``batch_id``."""
-    return _staged(spark, f"{staged}/versions", HISTORY_SCHEMA)
-
-
-def _state(spark: SparkSession, staged: str, before_batch: int) -> CaptureState:
-    if not _exists(spark, f"{staged}/changes"):
-        return CaptureState()
-    changes = _staged(spark, f"{staged}/changes", STAGED_SCHEMA).filter(F.col("batch_id") < before_batch)
-    versions = staged_history(spark, staged).filter(F.col("batch_id") < before_batch)
-    if changes.limit(1).count() == 0 and versions.limit(1).count() == 0:
-        return CaptureState()
-    return CaptureState(versions=versions, last_ids=last_ids(changes))
-
-
-def stage_increment(
-    spark: SparkSession, batch_log: DataFrame, catalog: DataFrame, staged: str, batch_id: int
-) -> None:
-    """Stage one batch of whole files: changes and versions continue from earlier batches."""
-    log_path = f"{staged}/log"
-    overwrite_partitions(batch_log.withColumn("batch_id", F.lit(batch_id)), log_path, "batch_id")
-    log = spark.read.parquet(log_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
-    changes, versions = capture_changes(log, catalog, _state(spark, staged, batch_id))
-    stamped = changes.withColumn("inserted_at", F.current_timestamp().cast("timestamp_ntz"))
-    overwrite_partitions(stamped.withColumn("batch_id", F.lit(batch_id)), f"{staged}/changes", "batch_id")
-    history = with_catalog(versions, catalog)
-    overwrite_partitions(history.withColumn("batch_id", F.lit(batch_id)), f"{staged}/versions", "batch_id")
-    ends = log.groupBy(log_base("binlog_filename").alias("log_base")).agg(
-        F.max(F.struct("file_seq", "start_position", "binlog_filename", "binlog_position", "type_code", "body")).alias("last")
-    )
-    overwrite_partitions(ends.withColumn("batch_id", F.lit(batch_id)), f"{staged}/positions", "batch_id")
+
+def log_progress(log: DataFrame, before: DataFrame) -> DataFrame:
+    """``log_base``, ``last`` and ``maps`` after a batch's ``log``, which continues from ``before``."""
+    base = log_base("binlog_filename").alias("log_base")
+    # Of all events, only a Rotate's body is needed later.
+    body = F.when(F.col("type_code") == ROTATE, F.col("body")).alias("body")
+    last = log.groupBy(base).agg(F.max(F.struct("file_seq", "start_position", "binlog_filename", "binlog_position", "type_code", body)).alias("last"))
+    table = F.hex(F.substring("body", 1, 6)).alias("table")
+    bound = log.where(F.col("type_code") == TABLE_MAP).groupBy(base, "file_seq", table).agg(F.max("start_position").alias("at"))
+    bound = bound.groupBy("log_base", "file_seq").agg(F.map_from_entries(F.collect_list(F.struct("table", "at"))).alias("new"))
+    old = before.select("log_base", F.col("last").alias("old"), F.col("maps").alias("old_maps"))
+    both = old.join(last, "log_base", "full").withColumn("last", F.coalesce("last", "old")).withColumn("file_seq", F.col("last.file_seq"))
+    both = both.join(bound, ["log_base", "file_seq"], "left")
+    none = F.create_map().cast("map<string,bigint>")
+    new = F.coalesce("new", none)
+    kept = F.coalesce(F.when(F.col("old.file_seq") == F.col("file_seq"), F.col("old_maps")), none)
+    kept = F.map_filter(kept, lambda table, _: ~F.map_contains_key(new, table))
+    return both.select("log_base", "last", F.map_concat(kept, new).alias("maps"))
+
+
+def stage_batch(log: DataFrame, catalog: DataFrame | None, staged: str, batch_id: int) -> None:
+    """Stage the changes and schema versions of a stored ``log``, which continues from the batches before.
+
+    Progress is written last. A batch that failed before that does not count,
+    and staging it again replaces what it left.
+    """
+    spark = log.sparkSession
+    last = last_batch(spark, staged, batch_id)
+    before = read_progress(spark, staged, batch_id)
+    state = CaptureState()
+    if last >= 0:
+        versions = read_batches(spark, f"{staged}/versions", HISTORY_SCHEMA, last)
+        state = CaptureState(versions=versions, last_ids=before.select("log_base", "last_id"))
+    changes, versions = capture_changes(log, catalog, state)
+    stamp = F.current_timestamp().cast("timestamp_ntz")
+    write_batch(changes.withColumn("inserted_at", stamp), f"{staged}/changes", batch_id)
+    write_batch(with_catalog(versions, catalog), f"{staged}/versions", batch_id)
+    written = read_batches(spark, f"{staged}/changes", STAGED_SCHEMA, batch_id).where(F.col("batch_id") == batch_id)
+    ids = written.groupBy(log_base("binlog_filename").alias("log_base")).agg(F.max("id").alias("new_id"))
+    progress = log_progress(log, before).join(before.select("log_base", "last_id"), "log_base", "left").join(ids, "log_base", "left")
+    write_batch(progress.select("log_base", "last", "maps", F.coalesce("new_id", "last_id", F.lit(0)).alias("last_id")), f"{staged}/progress", batch_id)
 
 
 def staged_changes(spark: SparkSession, staged: str) -> DataFrame:
-    return _staged(spark, f"{staged}/changes", STAGED_SCHEMA).drop("batch_id")
+    """All staged changes of complete batches."""
+    return read_batches(spark, f"{staged}/changes", STAGED_SCHEMA, last_batch(spark, staged)).drop("batch_id")
+
+
+def staged_history(spark: SparkSession, staged: str) -> DataFrame:
+    """All staged schema versions of complete batches, with their catalog description."""
+    return read_batches(spark, f"{staged}/versions", HISTORY_SCHEMA, last_batch(spark, staged)).drop("batch_id")
+
+
+def stage_changes(log: DataFrame, catalog: DataFrame | None, staged: str) -> DataFrame:
+    """Stage a stored log's change events and schema versions as a new batch; rerunning adds nothing.
+
+    Of each server, only events after the last one staged are captured; ids
+    and schema versions continue from the staged ones. Changes are stamped
+    with ``inserted_at`` at staging time, and schema versions are staged with
+    their catalog description. A call that fails leaves nothing behind that
+    counts. Returns all staged changes.
+    """
+    spark = log.sparkSession
+    done = read_progress(spark, staged).select(F.col("log_base").alias("_base"), order_key(F.col("last.file_seq"), F.col("last.start_position")).alias("_done"))
+    left = log.join(done, log_base("binlog_filename") == F.col("_base"), "left")
+    left = left.where(F.col("_done").isNull() | (order_key("file_seq", "start_position") > F.col("_done"))).select(log.columns)
+    stage_batch(left, catalog, staged, last_batch(spark, staged) + 1)
+    return staged_changes(spark, staged)
 
 
 def last_position(spark: SparkSession, staged: str) -> tuple[str, int]:
     """The position after the last event staged (a final Rotate gives its target)."""
-    pos = spark.read.parquet(f"{staged}/positions")
-    last = pos.select(F.max(F.struct(F.col("last.file_seq"), F.col("last.start_position"), "last")).alias("m")).first()["m"]["last"]
-    if last["type_code"] == 4:
+    last = read_progress(spark, staged).select(F.max("last")).first()[0]
+    if last["type_code"] == ROTATE:
         body = bytes(last["body"])
         return body[8:].decode("utf-8", "replace"), int.from_bytes(body[:8], "little")
     return last["binlog_filename"], int(last["binlog_position"])
 
 
-
-
 def resume_capture(log: DataFrame, catalog: DataFrame | None, staged: str) -> DataFrame:
     """Capture each server's lowest-suffix file, stop, then resume from the stored position.
 
-    The second increment starts after the position stored with the first and
+    The second batch starts after the position stored with the first and
     carries its schema versions and id sequence, so the union of both equals
     one uninterrupted capture.
     """
-    spark = log.sparkSession
     base = log_base("binlog_filename")
     first = log.groupBy(base.alias("_b")).agg(F.min("file_seq").alias("_first"))
-    part1 = log.join(first, (base == F.col("_b")) & (F.col("file_seq") == F.col("_first")), "left_semi")
-    stage_increment(spark, part1, catalog, staged, 0)
-    stored = spark.read.parquet(f"{staged}/positions").filter(F.col("batch_id") == 0).select(
-        "log_base", order_key(F.col("last.file_seq"), F.col("last.start_position")).alias("_stop")
-    )
-    keyed = log.withColumn("log_base", base).join(stored, "log_base", "left")
-    part2 = keyed.filter(F.col("_stop").isNull() | (order_key(F.col("file_seq"), F.col("start_position")) > F.col("_stop")))
-    stage_increment(spark, part2.select(*FRAMED_COLUMNS), catalog, staged, 1)
-    return staged_changes(spark, staged)
+    stage_changes(log.join(first, (base == F.col("_b")) & (F.col("file_seq") == F.col("_first")), "left_semi"), catalog, staged)
+    return stage_changes(log, catalog, staged)

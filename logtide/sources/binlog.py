@@ -10,6 +10,7 @@ files is read by path, so that no task holds a whole file.
 
 from __future__ import annotations
 
+import io
 import re
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
@@ -59,6 +60,7 @@ _ARROW_FRAMED = pa.schema(
         ("map_body", pa.binary()),
     ]
 )
+PART_COLUMNS = ["path", "name", "seq", "start", "end", "maps"]
 BATCH_EVENTS = 8192
 BATCH_BYTES = 1 << 26
 
@@ -71,9 +73,14 @@ def file_system(path: str):
     return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
 
 
-def framed_rows(name: str, seq: int, events: Iterable[Event]) -> Iterator[tuple]:
-    """One framed-log row per event of one file, row events bound to their table map."""
+def framed_rows(name: str, seq: int, events: Iterable[Event], earlier: Iterable[Event] = ()) -> Iterator[tuple]:
+    """One framed-log row per event of one file, row events bound to their table map.
+
+    ``earlier`` are table maps from before the first event that are still in force.
+    """
     bind = TableMapBinder()
+    for ev in earlier:
+        bind(ev.start, ev.type_code, ev.body)
     for ev in events:
         map_position, map_body = bind(ev.start, ev.type_code, ev.body)
         yield (
@@ -88,11 +95,21 @@ def _to_batch(cols: list[list]) -> pa.RecordBatch:
     )
 
 
-def frame_file(name: str, seq: int, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
-    """Arrow batches of one file's whole events, read from ``stream``."""
+def frame_file(
+    name: str, seq: int, stream: BinaryIO, start: int = 4, end: int | None = None, maps: Iterable[int] = ()
+) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of one file's whole events, read from ``stream``.
+
+    A file read in parts goes on at ``start``; ``maps`` are the places of the
+    table maps before it that are still in force. ``end`` is its size so far.
+    """
     cols: list[list] = [[] for _ in FRAMED_COLUMNS]
     size = 0
-    for row in framed_rows(name, seq, read_events(stream, name)):
+    earlier = []
+    for at in sorted(maps):
+        earlier.append(next(read_events(stream, name, start=at)))
+        stream.seek(0)
+    for row in framed_rows(name, seq, read_events(stream, name, start=start, end=end), earlier):
         for c, v in zip(cols, row):
             c.append(v)
         size += len(row[9]) + len(row[11] or b"")
@@ -117,10 +134,10 @@ def _frame_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _frame_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, name, seq in zip(*(batch.column(c).to_pylist() for c in ("path", "_name", "_seq"))):
+        for path, name, seq, start, end, maps in zip(*(batch.column(c).to_pylist() for c in PART_COLUMNS), strict=True):
             fs, place = file_system(path)
-            with fs.open_input_stream(place) as stream:
-                yield from frame_file(name, seq, stream)
+            with fs.open_input_file(place) as file:
+                yield from frame_file(name, seq, io.BufferedReader(file, 1 << 20), start, end, maps)
 
 
 def binlog_file_rows(files: DataFrame) -> DataFrame:
@@ -141,11 +158,17 @@ def read_binlog(files: DataFrame) -> DataFrame:
     return named.mapInArrow(_frame_batches, FRAMED_SCHEMA)
 
 
-def read_binlog_dir(spark: SparkSession, path: str) -> DataFrame:
-    """Events of every binlog file in a folder, as :func:`read_binlog` gives them.
+def list_binlog_dir(spark: SparkSession, path: str) -> DataFrame:
+    """The binlog files in a folder, as ``path``, ``name``, ``seq`` (numeric suffix) and ``end`` (size in bytes)."""
+    files = binlog_file_rows(spark.read.format("binaryFile").load(path).select("path", "length"))
+    return files.select("path", F.col("_name").alias("name"), file_suffix("_name").alias("seq"), F.col("length").alias("end"))
+
+
+def read_binlog_parts(parts: DataFrame) -> DataFrame:
+    """Events of parts of binlog files (``PART_COLUMNS``), as :func:`read_binlog` gives them.
 
-    Spark lists the folder and deals out the paths by file size; a task then
-    opens each of its files through Arrow and frames it as it streams in.
+    A part begins at ``start`` and has the events that are whole at size
+    ``end``; ``maps`` are the places of the table maps in force at its start.
+    A task opens each of its files through Arrow and frames it as it streams in.
     """
-    files = binlog_file_rows(spark.read.format("binaryFile").load(path).select("path"))
-    return files.select("path", "_name", file_suffix("_name").alias("_seq")).mapInArrow(_frame_paths, FRAMED_SCHEMA)
+    return parts.select(*PART_COLUMNS).mapInArrow(_frame_paths, FRAMED_SCHEMA)

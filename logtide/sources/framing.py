@@ -33,7 +33,7 @@ class BadMagic(ValueError):
 
 
 class BadLength(ValueError):
-    """An event shorter than its own header: what follows it cannot be found."""
+    """An event whose length is damaged: what follows it cannot be found."""
 
 
 @dataclass
@@ -64,12 +64,18 @@ def _checksum_algorithm(raw: bytes) -> tuple[bool, bool]:
     return False, False
 
 
-def read_events(stream: io.RawIOBase | io.BufferedIOBase, name: str = "", verify: bool = False) -> Iterator[Event]:
+def read_events(
+    stream: io.RawIOBase | io.BufferedIOBase, name: str = "", verify: bool = False, start: int = 4, end: int | None = None
+) -> Iterator[Event]:
     """Frame the events of one binlog file read from ``stream``.
 
     Raises :class:`BadMagic` when the file does not start with the binlog
-    magic, and :class:`BadLength` where events cannot be followed further. A partial event at the end (a file cut mid-write) is dropped.
+    magic, and :class:`BadLength` where events cannot be followed further. A
+    partial event at the end (of a file cut or still being written) is dropped.
     ``checksum_ok`` is set when ``verify`` is on and the file has checksums.
+    ``start`` is the place of an event to begin with; what lies between it and
+    the file's format description is not read. Events that reach past ``end``
+    count as partial.
     """
     if stream.read(4) != MAGIC:
         raise BadMagic(f"{name}: not a binary log file (bad magic)")
@@ -79,11 +85,14 @@ def read_events(stream: io.RawIOBase | io.BufferedIOBase, name: str = "", verify
         header = stream.read(HEADER_LEN)
         if len(header) < HEADER_LEN:
             return
-        ts, code, server_id, length, _next, flags = _HEADER.unpack(header)
+        ts, code, server_id, length, following, flags = _HEADER.unpack(header)
         if length < HEADER_LEN:
             raise BadLength(f"{name}: event of {length} bytes at {pos}")
         rest = stream.read(length - HEADER_LEN)
-        if len(rest) < length - HEADER_LEN:
+        if len(rest) < length - HEADER_LEN or end is not None and pos + length > end:
+            # An event that is only cut off still tells rightly where the next one would be.
+            if following and following != (pos + length) % (1 << 32):
+                raise BadLength(f"{name}: event of {length} bytes at {pos}, but the next one at {following}")
             return
         raw = header + rest
         if code == FORMAT_DESCRIPTION:
@@ -91,6 +100,10 @@ def read_events(stream: io.RawIOBase | io.BufferedIOBase, name: str = "", verify
             cut = CHECKSUM_LEN if (crc or has_trailer) else 0
         else:
             cut = CHECKSUM_LEN if crc else 0
+        if pos < start:
+            stream.seek(start)
+            pos = start
+            continue
         ok = None
         if verify and crc:
             ok = zlib.crc32(raw[:-CHECKSUM_LEN]) & 0xFFFFFFFF == int.from_bytes(raw[-CHECKSUM_LEN:], "little")

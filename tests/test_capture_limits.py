@@ -52,6 +52,36 @@ def test_files_staged_later_continue_ids_and_versions(spark, tmp_path):
     assert dedupe_staged_events(found).count() == len(ids)
 
 
+@pytest.mark.parametrize("table", ["versions", "progress"])
+def test_a_failed_batch_does_not_count(spark, tmp_path, monkeypatch, table):
+    first, second = log_file("a-bin.000001", [1, 2], "a-bin.000002"), log_file("a-bin.000002", [3])
+    staged, write = str(tmp_path / "staged"), capture.write_batch
+
+    def fail(df, path, batch_id):
+        if path.endswith(table) and batch_id == 1:
+            raise OSError("no space left")
+        write(df, path, batch_id)
+
+    capture.stage_changes(framed(spark, tmp_path, first), None, staged)
+    monkeypatch.setattr(capture, "write_batch", fail)
+    with pytest.raises(OSError, match="no space"):
+        capture.stage_changes(framed(spark, tmp_path, first, second), None, staged)
+    assert capture.staged_changes(spark, staged).count() == 2
+    monkeypatch.setattr(capture, "write_batch", write)
+    found = capture.stage_changes(framed(spark, tmp_path, first, second), None, staged)
+    assert sorted(x.id for x in found.collect()) == [1, 2, 3]
+    assert capture.staged_history(spark, staged).count() == 1
+
+
+def test_only_new_files_are_opened(spark, tmp_path):
+    folder, staged = tmp_path / "logs", str(tmp_path / "staged")
+    folder.mkdir()
+    for (path, content), rows in ((log_file("a-bin.000001", [1], "a-bin.000002"), 1), (log_file("a-bin.000002", [2]), 2), (log_file("a-bin.000003", [3]), 3)):
+        (folder / path.rsplit("/", 1)[-1]).write_bytes(content)
+        assert capture.capture_archive(spark, str(folder), None, staged).count() == rows
+        (folder / path.rsplit("/", 1)[-1]).write_bytes(b"x" * (len(content) if rows < 3 else 0))  # cannot be read again
+
+
 def test_resume_after_a_file_without_row_events(spark, tmp_path):
     log = framed(spark, tmp_path, log_file("a-bin.000001", [], "a-bin.000002"), log_file("a-bin.000002", [4, 5]))
     assert sorted(x.id for x in capture.resume_capture(log, None, str(tmp_path / "staged")).collect()) == [1, 2]
@@ -109,6 +139,15 @@ def test_bad_event_length_fails_with_its_place():
     assert check_file(io.BytesIO(broken), len(broken)).status == "truncated"
 
 
+def test_a_length_beyond_the_file_fails_unless_the_event_is_cut_off():
+    path, content = log_file("a-bin.000001", [1, 2])
+    at = list(read_events(io.BytesIO(content)))[3].start
+    broken = content[: at + 9] + (1 << 20).to_bytes(4, "little") + content[at + 13 :]
+    with pytest.raises(BadLength, match=f"at {at}, but the next one at"):
+        list(read_events(io.BytesIO(broken), "a-bin.000001"))
+    assert len(list(read_events(io.BytesIO(content[: at + 25])))) == 3
+
+
 def test_cells_over_the_default_json_limit_are_kept(spark):
     cell = "x" * 20_000_001
     info = json.dumps([{"column_name": "note", "ordinal_position": 1}])

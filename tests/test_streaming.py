@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 import binlog_writer as bw
@@ -76,6 +78,30 @@ def test_stream_versions_and_capture(spark, tmp_path):
     assert out.endswith(f"s-bin.000003_{len(files['s-bin.000003'])}")
 
 
+def test_files_still_being_written_equal_whole_ones(spark, tmp_path):
+    files = _server_files(3) | {k.replace("s-", "q-"): v for k, v in _server_files(2).items()}
+    folder, whole = tmp_path / "in", tmp_path / "whole"
+    folder.mkdir()
+    whole.mkdir()
+    pick, left = random.Random(5), {b: [(n, files[n]) for n in sorted(files) if n.startswith(b)] for b in "sq"}
+    for name, content in files.items():
+        (whole / name).write_bytes(content)
+    while any(left.values()):
+        for base in [b for b in left if left[b]]:
+            for _ in range(pick.randint(0, 2)):
+                if left[base]:
+                    name, content = left[base][0]
+                    cut = pick.choice([30, 150, 400, len(content)])
+                    with open(folder / name, "ab") as file:
+                        file.write(content[:cut])
+                    left[base][0] = (name, content[cut:])
+                    if not content[cut:]:
+                        left[base].pop(0)
+        jobs.drain(jobs.stream_live_logs(spark, str(folder), None, str(tmp_path / "staged"), str(tmp_path / "ck")))
+    rows = lambda df: sorted(tuple(x) for x in df.drop("inserted_at").collect())
+    assert rows(capture.staged_changes(spark, str(tmp_path / "staged"))) == rows(capture.capture_archive(spark, str(whole), None, str(tmp_path / "other")))
+
+
 def test_gap_in_sequence_fails(spark, tmp_path):
     files = _server_files(3)
     folder = tmp_path / "in"
