@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +47,12 @@ _WORDS = (
     r"promoted|related|replies|respond|share|sharing|sidebars?|signup|social|sponsor(?:ed|s)?|subscribe|toolbar"
 )
 _ASIDE_NAME = re.compile(rf"(?:{_WORDS}|widgets?)(?:[^a-z].*)?|(?!(?:no|has|with|without)[^a-z]).*[^a-z](?:{_WORDS})[^a-z]*", re.S)
-#: Names of reader comments, which can be longer than the article.
-_COMMENT_NAME = re.compile(r"(?:comments?|reply|replies|disqus)(?:[^a-z]+(?:area|list|section|thread))?[^a-z]*")
+#: Names of reader comments and adverts, which are left out even if they are longer than the article.
+_NEVER_NAME = re.compile(
+    r"(?!(?:no|has|with|without|show|hide)[^a-z])(?:.*[^a-z])?(?:comments?|reply|replies|disqus|ads?|adverts?|advertisements?|advertising)"
+    r"(?:[^a-z]+(?:area|banner|block|body|box|container|content|list|section|slot|thread|unit|wrap|wrapper)?)*",
+    re.S,
+)
 #: The share of a host's text that the winning path holds at least, and how much of a page's text its main heading counts as.
 _NEARLY_ALL = 0.9
 _HEADING = 0.2
@@ -59,39 +65,86 @@ def _named(names: re.Pattern, attributes: str) -> bool:
     return bool(attributes) and any(names.fullmatch(x) for found in _NAMES.findall(attributes) for x in "".join(found).lower().split())
 
 
-def _path(parent: str, tag: str, attributes: str) -> str:
-    """The path of an element: tags with their classes, in which numbers don't count."""
+def _step(tag: str, attributes: str) -> str:
+    """An element's part of a path: the tag with its classes, in which numbers don't count."""
     found = _CLASS.search(attributes) if attributes else None
     classes = sorted(re.sub(r"[\d_-]+", "", x) for x in (found[1] or found[2] or found[3] or "").lower().split()) if found else []
-    return f"{parent}/{'.'.join([tag, *filter(None, classes)])}"
+    return ".".join([tag, *filter(None, classes)])
+
+
+@dataclass
+class Page:
+    """The blocks of text of a page, and the paths at which they lie.
+
+    A path is a number here, with that of its parent, which is always smaller.
+    So a page takes memory for its elements alone, however deep they are.
+    """
+
+    #: For each path: its parent, how deep it is, and a hash of its steps that is the same on all pages.
+    parents: list[int] = field(default_factory=lambda: [-1])
+    depths: list[int] = field(default_factory=lambda: [0])
+    keys: list[int] = field(default_factory=lambda: [0])
+    #: For each block, in order: path of its container, text, and score.
+    blocks: list[tuple[int, str, int]] = field(default_factory=list)
 
+    def scores(self) -> list[int]:
+        """The score of each path, with all that lies in it; the first one is the whole page."""
+        scores = [0] * len(self.parents)
+        for path, _, score in self.blocks:
+            scores[path] += score
+        return _sums(self.parents, scores)
 
-def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
-    """The blocks of text of a page in order: container path, text, and its score.
+    def under(self, winner: int) -> list[str]:
+        """The blocks at a path, given by its key, and in it."""
+        inside = []
+        for parent, key in zip(self.parents, self.keys, strict=True):
+            inside.append(key == winner or parent >= 0 and inside[parent])
+        return [text for path, text, _ in self.blocks if inside[path]]
+
+
+def _sums(parents: list[int], values: list[int]) -> list[int]:
+    """Add each value to all those above it; parents come before their children."""
+    for k in range(len(values) - 1, 0, -1):
+        if parents[k] >= 0:
+            values[parents[k]] += values[k]
+    return values
+
+
+def read_page(html: str) -> Page:
+    """Find the blocks of text of a page and score them.
 
     The score is the number of characters outside links; a main heading, short
     as it is, counts for more, since an article is not whole without it.
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and reader comments are left out. An element that only its name marks as
-    one of these stays if it holds most of the page's text. A block's container
-    is the outermost ``article`` or else ``main`` around it, or else the element
-    that holds it.
+    one of these stays if it holds most of the page's text, but for adverts and
+    comments. A block's container is the outermost ``article`` or else ``main``
+    around it, or else the element that holds it.
+    """
+    page = Page()
+    marks = [-1]  # for each marked element, the one around it
+    found = list(_all_blocks(html, page, marks))
+    scores = [max(0, len(text) - 2 * links) for _, text, links, _, _ in found]
+    held, total = [0] * len(marks), sum(scores)
+    for (*_, mark, _), score in zip(found, scores, strict=True):
+        held[mark] += score
+    _sums(marks, held)
+    stays = [True]
+    for k in range(1, len(marks)):
+        stays.append(stays[marks[k]] and 2 * held[k] > total)
+    kept = [k for k, (*_, mark, _) in enumerate(found) if stays[mark]]
+    heading = int(sum(scores) * _HEADING)
+    page.blocks = [(found[k][0], found[k][1], max(scores[k], heading) if found[k][4] == "h1" and scores[k] else scores[k]) for k in kept]
+    return page
+
+
+def _all_blocks(html: str, page: Page, marks: list[int]) -> Iterator[tuple[int, str, int, int, str]]:
+    """Container path, text, characters in links, the innermost element around it that its name marks as no article, and tag.
+
+    Adds to the paths of ``page``, and to ``marks`` for each marked element.
     """
-    found = list(_all_blocks(html))
-    blocks = [(path, text, max(0, len(text) - 2 * links), marked) for path, text, links, marked, _ in found]
-    held: dict[int, int] = {}
-    for _, _, score, marked in blocks:
-        for k in marked:
-            held[k] = held.get(k, 0) + score
-    total = sum(score for _, _, score, _ in blocks)
-    for (path, text, score, marked), (*_, tag) in zip(blocks, found, strict=True):
-        if all(2 * held[k] > total for k in marked):
-            yield path, text, max(score, int(total * _HEADING)) if tag == "h1" and score else score
-
-
-def _all_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[int, ...], str]]:
-    """Container path, text, characters in links, the elements around it, by place, whose names mark them as no article, and tag."""
-    stack: list[tuple[str, str, str, bool, tuple[int, ...]]] = [("", "", "", False, ())]  # tag, path, container, left out, marked
+    stack: list[tuple[str, int, int, str, bool, int]] = [("", 0, -1, "", False, 0)]  # tag, path, container and its tag, left out, mark
+    known: dict[tuple[int, str], int] = {}
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -99,13 +152,14 @@ def _all_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[int, ...], str
         nonlocal parts, linked
         text, links = " ".join("".join(parts).split()), linked
         parts, linked = [], 0
-        tag, path, container, out, marked = stack[-1]
+        tag, path, container, _, out, mark = stack[-1]
         if text and not out:
-            yield container or (path.rpartition("/")[0] if tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre") else path), text, links, marked, tag
+            own = page.parents[path] if tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre") else path
+            yield container if container >= 0 else own, text, links, mark, tag
 
     def add(text: str) -> None:
         nonlocal linked
-        if text and not stack[-1][3]:
+        if text and not stack[-1][4]:
             parts.append(unescape(text) if "&" in text else text)
             linked += len(text) * in_link
 
@@ -137,42 +191,32 @@ def _all_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[int, ...], str
             elif tag not in _VOID:
                 if stack[-1][0] == "p" or stack[-1][0] in _SIBLINGS.get(tag, ()):
                     stack.pop()
-                _, path, container, out, marked = stack[-1]
-                path = _path(path, tag, found[3])
-                if tag == "article" and "/article" not in container or tag == "main" and not container:
-                    container = path
-                out = out or tag in _ASIDE or tag not in ("html", "body", "main") and _named(_COMMENT_NAME, found[3])
+                _, parent, container, kind, out, mark = stack[-1]
+                step = _step(tag, found[3])
+                path = known.setdefault((parent, step), len(page.parents))
+                if path == len(page.parents):
+                    page.parents.append(parent)
+                    page.depths.append(page.depths[parent] + 1)
+                    page.keys.append(xxhash.xxh64_intdigest(step, page.keys[parent]) >> 1)
+                if tag == "article" and kind != "article" or tag == "main" and not kind:
+                    container, kind = path, tag
+                out = out or tag in _ASIDE or tag not in ("html", "body", "main") and _named(_NEVER_NAME, found[3])
                 if not out and tag not in ("html", "body", "main", "article") and _named(_ASIDE_NAME, found[3]):
-                    marked = (*marked, start)
-                stack.append((tag, path, container, out, marked))
+                    marks.append(mark)
+                    mark = len(marks) - 1
+                stack.append((tag, path, container, kind, out, mark))
     add(html[at:start] if start >= 0 else html[at:])
     yield from block()
 
 
-def container_scores(html: str) -> dict[str, int]:
-    """The score of each element's path on a page, with all that lies in it; the empty path is the whole page."""
-    own: dict[str, int] = {}
-    for path, _, score in text_blocks(html):
-        own[path] = own.get(path, 0) + score
-    scores: dict[str, int] = {}
-    for path, score in own.items():
-        while score:
-            scores[path] = scores.get(path, 0) + score
-            if not path:
-                break
-            path = path.rpartition("/")[0]
-    return scores
-
-
-def main_text(html: str, winner: str | None) -> str:
-    """The blocks under the path ``winner``, or under the deepest path with nearly all of the page's text if it has none there."""
-    blocks = list(text_blocks(html))
-    under = [text for path, text, _ in blocks if winner is not None and (path == winner or path.startswith(winner + "/"))]
-    if not under and blocks:
-        scores = container_scores(html)
-        able = [path for path, score in scores.items() if score >= _NEARLY_ALL * scores[""]]
-        best = max(able, key=lambda x: (x.count("/"), scores[x], x), default="")
-        under = [text for path, text, _ in blocks if path == best or path.startswith(best + "/")]
+def main_text(html: str, winner: int | None) -> str:
+    """The blocks under the path with key ``winner``, or under the deepest path with nearly all of the page's text if it has none there."""
+    page = read_page(html)
+    under = page.under(winner) if winner is not None else []
+    if not under and page.blocks:
+        scores = page.scores()
+        best = max((x for x in range(len(scores)) if scores[x] >= _NEARLY_ALL * scores[0]), key=lambda x: (page.depths[x], scores[x], page.keys[x]))
+        under = page.under(page.keys[best])
     return "\n".join(under)
 
 
@@ -189,19 +233,23 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes: dict[tuple[str, str], int] = {}
+            votes: dict[tuple[str, int, int], int] = {}
             for of, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
-                for path, score in container_scores(html.as_py() or "").items():
-                    votes[of, path] = votes.get((of, path), 0) + score
-            keys = list(votes)
-            columns = [pa.array([x[0] for x in keys], pa.string()), pa.array([x[1] for x in keys], pa.string()), pa.array(votes.values(), pa.int64())]
-            yield pa.record_batch(columns, ["host", "path", "score"])
-
-    votes = pages.select("host", "html").mapInArrow(vote, "host string, path string, score long")
-    votes = cut_lineage(votes.groupBy("host", "path").agg(F.sum("score").alias("score")))
-    able = votes.join(votes.where("path = ''").select("host", F.col("score").alias("total")), "host").where(F.col("score") >= _NEARLY_ALL * F.col("total"))
-    depth = F.char_length("path") - F.char_length(F.replace("path", F.lit("/")))
-    winners = able.groupBy("host").agg(F.max_by("path", F.struct(depth, "score", "path")).alias("winner"))
+                page = read_page(html.as_py() or "")
+                for path, score in enumerate(page.scores()):
+                    if score:
+                        place = (of, page.keys[path], page.depths[path])
+                        votes[place] = votes.get(place, 0) + score
+            columns = zip(*votes, strict=True) if votes else ((), (), ())
+            types = (pa.string(), pa.int64(), pa.int32())
+            yield pa.record_batch([*(pa.array(x, t) for x, t in zip(columns, types, strict=True)), pa.array(votes.values(), pa.int64())], ["host", "path", "depth", "score"])
+
+    votes = pages.select("host", "html").mapInArrow(vote, "host string, path long, depth int, score long")
+    votes = cut_lineage(votes.groupBy("host", "path", "depth").agg(F.sum("score").alias("score")))
+    totals = votes.where("depth = 0").select("host", F.col("score").alias("total"))
+    able = votes.join(totals, "host").where(F.col("score") >= _NEARLY_ALL * F.col("total"))
+    # Written out, so that the planner knows its size and need not deal out pages by host.
+    winners = cut_lineage(able.groupBy("host").agg(F.max_by("path", F.struct("depth", "score", "path")).alias("winner")))
 
     def extract(html: pa.Array, winner: pa.Array) -> pa.Array:
         return pa.array([main_text(x.as_py() or "", y.as_py()) for x, y in zip(html, winner, strict=True)], pa.string())

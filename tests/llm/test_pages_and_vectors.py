@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -57,6 +58,11 @@ def test_unwanted_records_are_skipped_in_compressed_files():
         ('<div class="content-area has-sidebar"><p>text</p></div><div class="left-sidebar"><p>side</p></div>', "text"),
         ('<article><div class="header-fixed"><p>all of the text</p></div><div class="related-posts"><p>more</p></div></article>', "all of the text"),
         ('<article><p>text</p><div id="comments"><p>more words than the article has</p></div></article>', "text"),
+        *(
+            (f'<body><div id="main"><p>short text</p></div><div class="{name}"><p>words that are longer than the article</p></div></body>', "short text")
+            for name in ("post-comments", "reader-comments", "user-comments", "comments-wrapper", "ad", "ad-slot-2", "top-advert")
+        ),
+        ('<div class="no-ads has-comments"><p>text</p></div>', "text"),
         ("", ""),
     ],
 )
@@ -64,6 +70,14 @@ def test_main_text(html, text):
     assert main_text(html, None) == text
 
 
+def test_memory_does_not_grow_with_the_square_of_depth():
+    deep = '<div class="widget">' * 20_000 + "<p>text</p>"
+    tracemalloc.start()
+    assert main_text(deep, None) == "text"
+    assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    tracemalloc.stop()
+
+
 def test_pages_of_a_host_agree(spark):
     usual = '<div class="post-{}"><p>{}</p></div><div class="box"><p>{}</p></div>'
     pages = [(k, f"http://h.example/{k}", usual.format(k, "a long article text " * 5, "box")) for k in range(5)]
