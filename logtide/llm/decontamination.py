@@ -63,7 +63,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
     return whole.where(F.col("present") == F.col("n") - width + 1).select(*_ROW, "start", "window", "n")
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
+def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = 10, keep_hash: bool = False) -> DataFrame:
     """Per row of ``docs``: which benchmark items share a window with it, and how many of its words they cover.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
@@ -73,6 +73,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = 10
     without words or without an id match nothing. Rows that share an id are
     judged each by its own text.
     """
+    unwanted = [] if keep_hash else ["text_hash"]
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("w"))
     windows = cut_lineage(item_windows(items, window_words))
     # Windows of one or two words have no longer shingle; most benchmarks have none.
@@ -85,7 +86,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = 10
     result = rows.select("doc_id", "text_hash", F.size("w").cast("long").alias("n_words"))
     if hits is None:
         none = {"n_hit": F.lit(0).cast("long"), "item_ids": F.array().cast("array<string>"), "contaminated": F.lit(False)}
-        return result.drop("text_hash").withColumns(none)
+        return result.withColumns(none).drop(*unwanted)
     hits = cut_lineage(hits)
     spans = hits.groupBy(*_ROW).agg(F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.col("n")).alias("end")))).alias("spans"))
     start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
@@ -97,7 +98,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = 10
         more = more.withColumnRenamed("doc_id", "id").withColumnRenamed("text_hash", "hash")
         result = result.join(more, result["doc_id"].eqNullSafe(more["id"]) & (result["text_hash"] == more["hash"]), "left").drop("id", "hash")
     found = {"n_hit": F.coalesce("n_hit", F.lit(0).cast("long")), "item_ids": F.coalesce("item_ids", F.array().cast("array<string>"))}
-    return result.drop("text_hash").withColumns(found).withColumn("contaminated", F.col("n_hit") > 0)
+    return result.withColumns(found).withColumn("contaminated", F.col("n_hit") > 0).drop(*unwanted)
 
 
 def contamination_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 Documents need not belong to one domain. A naive Bayes classifier learns the
 domains from labelled rows and gives each document a share in each of them.
 Then every document gets a rate, the number of times it is wanted. The rates
-are the least-squares solution, nonnegative or at least 1 if all texts are to stay, that brings each domain's expected
-number of words to its target, found by projected gradient steps: a step sums
-the domains' words over all documents, and moves each rate by what the
-document's own domains lack. Only those few sums reach the driver.
+are the least-squares solution, nonnegative or at least 1 if all texts are to
+stay, that brings each domain's expected number of words to its target, found
+by projected gradient steps: a step sums the domains' words over all documents,
+and moves each rate by what the document's own domains lack. Only those few
+sums reach the driver.
 """
 
 from __future__ import annotations
@@ -20,36 +21,43 @@ from logtide.llm.sampling import training_ids
 from logtide.llm.words import words
 from logtide.session import cut_lineage
 
-#: Labelled rows that the classifier learns from at most, and the words that it knows.
+#: Labelled rows that the classifier learns from at most.
 MAX_TRAINING_ROWS = 20_000
-VOCABULARY = 4_000
+#: Words are known by one of so many hashes, so every word counts and the model has a fixed size.
+BUCKETS = 1 << 15
 
 
 def _add(parts: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, parts)
 
 
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).alias("bucket")
+
+
 def learn_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
-    """Log probabilities ``lp0``, ``lp1``... of the most frequent words in each domain.
+    """Log probabilities ``lp0``, ``lp1``... of each bucket of words in each domain.
 
     ``labels`` has ``doc_id`` and ``domain``; null and other domains are skipped.
     """
     chosen = training_ids(labels.where(F.col("domain").isin(domains)), "domain", MAX_TRAINING_ROWS)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    counts = sample.select("label", F.explode(words(F.col("text"))).alias("word")).groupBy("word")
+    counts = sample.select("label", F.explode(words(F.col("text"))).alias("word")).groupBy(_bucket(F.col("word")))
     counts = counts.agg(*(F.count_if(F.col("label") == d).alias(f"n{k}") for k, d in enumerate(domains)))
-    counts = cut_lineage(counts.orderBy(F.desc(_add([F.col(f"n{k}") for k in range(len(domains))])), "word").limit(VOCABULARY))
-    sums = counts.agg(*(F.coalesce(F.sum(f"n{k}"), F.lit(0)) for k in range(len(domains)))).first()
-    return cut_lineage(counts.select("word", *(F.log((F.col(f"n{k}") + 0.5) / (n + 0.5 * VOCABULARY)).alias(f"lp{k}") for k, n in enumerate(sums))))
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").alias("bucket"))
+    counts = cut_lineage(every.join(counts, "bucket", "left").na.fill(0))
+    sums = counts.agg(*(F.sum(f"n{k}") for k in range(len(domains)))).first()
+    return cut_lineage(counts.select("bucket", *(F.log((F.col(f"n{k}") + 0.5) / (n + 0.5 * BUCKETS)).alias(f"lp{k}") for k, n in enumerate(sums))))
 
 
 def domain_shares(docs: DataFrame, model: DataFrame, domains: list[str]) -> DataFrame:
     """``doc_id``, ``n_words`` and the posterior ``p0``, ``p1``... of each domain, for each id of ``docs``.
 
-    Texts without a known word belong to all domains alike. Rows that share an
-    id count as one document.
+    Texts without words belong to all domains alike. Rows that share an id
+    count as one document.
     """
-    every = docs.select("doc_id", F.explode_outer(words(F.col("text"))).alias("word")).join(model, "word", "left")
+    every = docs.select("doc_id", F.explode_outer(words(F.col("text"))).alias("word"))
+    every = every.select("doc_id", "word", F.when(F.col("word").isNotNull(), _bucket(F.col("word"))).alias("bucket")).join(model, "bucket", "left")
     sums = every.groupBy("doc_id").agg(F.count("word").alias("n_words"), *(F.coalesce(F.sum(f"lp{k}"), F.lit(0.0)).alias(f"s{k}") for k in range(len(domains))))
     scores = [F.col(f"s{k}") for k in range(len(domains))]
     odds = [F.exp(s - F.greatest(*scores)) if len(scores) > 1 else F.lit(1.0) for s in scores]

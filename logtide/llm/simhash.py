@@ -90,25 +90,25 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     return a.join(b, "cell").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
     """Group documents whose fingerprints link, directly or through others.
 
     Returns ``doc_id``, ``fingerprint`` (long) and ``component_id``, the
-    smallest ``doc_id`` reachable, for every row of ``docs``; other columns
-    are ignored. Equal texts have equal fingerprints and always link, texts
+    smallest ``doc_id`` reachable, for every row of ``docs``, and the columns
+    named by ``keep``; others are ignored. Equal texts have equal fingerprints and always link, texts
     without words among them. Only distinct fingerprints are compared, so a
     group of copies costs no more than one text. A row without a ``doc_id``
     gets the component of its fingerprint, or null if no other row has that
     fingerprint, and links nothing.
     """
-    marked = cut_lineage(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
+    marked = cut_lineage(docs.select("doc_id", *keep, fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     groups = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     first = lambda side: groups.select(F.col("fingerprint").alias(side), F.col("first").alias(f"first_{side}"))
     links = near_fingerprints(groups, max_bits).join(first("a"), "a").join(first("b"), "b")
     linked = connected_components(links.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
     groups = groups.join(linked, groups["first"] == linked["node"], "left")
     groups = groups.select("fingerprint", F.coalesce("component", "first").alias("component_id"))
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", *keep)
 
 
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -82,17 +82,21 @@ def read_records(stream, wanted=lambda headers: True, payload: bool = True) -> I
         if not wanted(headers):
             _skip(stream, length)
             continue
-        size, body = length, None
+        body = None
         is_http, revisit = headers.get("content-type", "").startswith("application/http"), headers.get("warc-type") == "revisit"
-        if is_http or payload:
-            block = stream.read(length)
-            if len(block) < length:
+        head: list[bytes] = []
+        while is_http and length > 0 and (not head or head[-1] != b"\r\n") and (line := stream.readline(length)):
+            head.append(line)
+            length -= len(line)
+        size = length
+        if revisit and is_http:
+            told = [x.partition(b":")[2] for x in map(bytes.lower, head) if x.startswith(b"content-length:")]
+            size = int(told[0]) if told else None
+        if payload:
+            body = stream.read(length)
+            if len(body) < length:
                 raise ValueError(f"record {headers.get('warc-record-id')} is cut off")
-            head, _, body = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
-            size = len(body)
-            if revisit:
-                told = [x.partition(b":")[2] for x in head.lower().split(b"\r\n") if x.startswith(b"content-length:")]
-                size, body = int(told[0]) if told else None, None
+            body = None if revisit else body
         else:
             _skip(stream, length)
         yield headers, size, body if payload else None
@@ -117,6 +121,7 @@ class WarcReader(DataSourceReader):
                 yield x
 
     def partitions(self) -> list[_File]:
+        """One for each file; Spark reads a source without partitions as if it had a single one, which is None."""
         fs, at = file_system(self.path)
         found = [fs.get_file_info(at)]
         if found[0].type == pa.fs.FileType.Directory:
@@ -125,7 +130,9 @@ class WarcReader(DataSourceReader):
         hidden = lambda x: any(part[:1] in "._" for part in x.path[len(at) :].split("/") if part)
         return [_File(root + x.path) for x in sorted(found, key=lambda x: x.path) if x.type == pa.fs.FileType.File and not hidden(x)]
 
-    def read(self, partition: _File) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: _File | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:
+            return
         fs, at = file_system(partition.path)
         wanted = lambda headers: all(k in headers and (values is None or headers[k] in values) for k, values in self.tests)
         schema = pa.schema([*((x, pa.string()) for x in _HEADER_COLUMNS), ("payload_bytes", pa.int64()), ("payload", pa.binary())])

@@ -39,6 +39,27 @@ def test_archive_round_trip(spark):
     assert read.where("payload is not null").count() == 0
 
 
+def test_empty_tables(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    path = new_work_dir(spark, "warc")
+    archive_pages(pages, path)
+    assert archived_pages(spark, path).collect() == []
+    assert extract_main_text(pages).collect() == []
+    assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_bodies_are_not_read_when_payloads_are_not_wanted():
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: 9000\r\n\r\n"
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n" % (len(http) + 9000)
+    stream = io.BytesIO((record + http + b"x" * 9000 + b"\r\n\r\n") * 2)
+    seen, read = [], stream.read
+    stream.read = lambda n=-1: seen.append(n) or read(n)
+    assert [(n, body) for _, n, body in read_records(stream, payload=False)] == [(9000, None)] * 2
+    assert not seen
+    stream.seek(0)
+    assert [len(body) for *_, body in read_records(stream)] == [9000] * 2
+
+
 def test_unwanted_records_are_skipped_in_compressed_files():
     record = lambda kind, body: f"WARC/1.1\r\nWARC-Type: {kind}\r\nContent-Length: {len(body)}\r\n\r\n{body}\r\n\r\n".encode()
     packed = b"".join(gzip.compress(record(k, b)) for k, b in [("warcinfo", "a: b"), ("resource", "text"), ("metadata", "c")])

@@ -80,7 +80,10 @@ def test_near_duplicates_have_plain_fingerprints_and_components(spark):
     assert {x.doc_id: x.fingerprint % (1 << 64) for x in found if x.doc_id is not None} == marks
     components = {x.doc_id: x.component_id for x in found if x.doc_id is not None}
     assert {components[i] for i in (901, 902, 903)} == {901}
-    assert all((components[a] == components[b]) or (marks[a] ^ marks[b]).bit_count() > 2 for a in marks for b in marks)
+    lowest = {i: i for i in marks}
+    for _ in marks:
+        lowest = {a: min(lowest[b] for b in marks if (marks[a] ^ marks[b]).bit_count() <= 2) for a in marks}
+    assert components == lowest
 
 
 @pytest.mark.parametrize("bits", [1, 2, 3])
@@ -197,6 +200,8 @@ def test_mixing_keeps_documents_when_others_belong_to_several_domains(spark):
 
 def test_operators_on_empty_tables(spark):
     none = table(spark, [])
+    assert score_quality(none, spark.createDataFrame([], "doc_id long, quality int")).collect() == []
+    assert predict_languages(none).collect() == []
     items = spark.createDataFrame([], "item_id long, text string")
     assert find_contamination(none, items).collect() == []
     assert near_duplicates(none).collect() == []
