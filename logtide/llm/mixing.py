@@ -57,7 +57,8 @@ def domain_shares(docs: DataFrame, model: DataFrame, domains: list[str]) -> Data
     count as one document.
     """
     every = docs.select("doc_id", F.explode_outer(words(F.col("text"))).alias("word"))
-    every = every.select("doc_id", "word", F.when(F.col("word").isNotNull(), _bucket(F.col("word"))).alias("bucket")).join(model, "bucket", "left")
+    every = every.select("doc_id", "word", F.when(F.col("word").isNotNull(), _bucket(F.col("word"))).alias("bucket"))
+    every = every.join(F.broadcast(model), "bucket", "left")  # a row for each bucket, whatever the corpus
     sums = every.groupBy("doc_id").agg(F.count("word").alias("n_words"), *(F.coalesce(F.sum(f"lp{k}"), F.lit(0.0)).alias(f"s{k}") for k in range(len(domains))))
     scores = [F.col(f"s{k}") for k in range(len(domains))]
     odds = [F.exp(s - F.greatest(*scores)) if len(scores) > 1 else F.lit(1.0) for s in scores]
