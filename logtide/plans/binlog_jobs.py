@@ -213,7 +213,7 @@ def typed_rows_job(
     log = _log(spark, base_dir)
     catalog = _catalog(spark, base_dir)
     versions = cut_lineage(schemas.detect_schema_changes(decode.table_maps(log)))
-    return typed_rows(decode.dml_events(log, catalog), catalog, schema, table, versions, version)
+    return typed_rows(log, catalog, schema, table, versions, version)
 
 
 def expand_transactions_job(spark: SparkSession, base_dir: str) -> DataFrame:
