@@ -96,12 +96,13 @@ def _to_batch(cols: list[list]) -> pa.RecordBatch:
 
 
 def frame_file(
-    name: str, seq: int, stream: BinaryIO, start: int = 4, end: int | None = None, maps: Iterable[int] = ()
+    name: str, seq: int, stream: BinaryIO, start: int = 4, end: int | None = None, maps: Iterable[int] = (), wanted=None
 ) -> Iterator[pa.RecordBatch]:
     """Arrow batches of one file's whole events, read from ``stream``.
 
     A file read in parts goes on at ``start``; ``maps`` are the places of the
-    table maps before it that are still in force. ``end`` is its size so far.
+    table maps before it that are still in force. ``end`` is its size so far,
+    and ``wanted`` chooses events as :func:`read_events` tells.
     """
     cols: list[list] = [[] for _ in FRAMED_COLUMNS]
     size = 0
@@ -109,7 +110,7 @@ def frame_file(
     for at in sorted(maps):
         earlier.append(next(read_events(stream, name, start=at)))
         stream.seek(0)
-    for row in framed_rows(name, seq, read_events(stream, name, start=start, end=end), earlier):
+    for row in framed_rows(name, seq, read_events(stream, name, start=start, end=end, wanted=wanted), earlier):
         for c, v in zip(cols, row):
             c.append(v)
         size += len(row[9]) + len(row[11] or b"")

@@ -65,7 +65,7 @@ def _checksum_algorithm(raw: bytes) -> tuple[bool, bool]:
 
 
 def read_events(
-    stream: io.RawIOBase | io.BufferedIOBase, name: str = "", verify: bool = False, start: int = 4, end: int | None = None
+    stream: io.RawIOBase | io.BufferedIOBase, name: str = "", verify: bool = False, start: int = 4, end: int | None = None, wanted=None
 ) -> Iterator[Event]:
     """Frame the events of one binlog file read from ``stream``.
 
@@ -75,7 +75,9 @@ def read_events(
     ``checksum_ok`` is set when ``verify`` is on and the file has checksums.
     ``start`` is the place of an event to begin with; what lies between it and
     the file's format description is not read. Events that reach past ``end``
-    count as partial.
+    count as partial. With ``end``, ``wanted`` can choose events by their header
+    (start, end, timestamp, type code, server id, length, flags); the bodies of
+    others are skipped.
     """
     if stream.read(4) != MAGIC:
         raise BadMagic(f"{name}: not a binary log file (bad magic)")
@@ -88,6 +90,11 @@ def read_events(
         ts, code, server_id, length, following, flags = _HEADER.unpack(header)
         if length < HEADER_LEN:
             raise BadLength(f"{name}: event of {length} bytes at {pos}")
+        chosen = wanted is None or wanted(pos, pos + length, ts, code, server_id, length, flags)
+        if not chosen and code != FORMAT_DESCRIPTION and pos + length <= end:
+            stream.seek(length - HEADER_LEN, io.SEEK_CUR)
+            pos += length
+            continue
         rest = stream.read(length - HEADER_LEN)
         if len(rest) < length - HEADER_LEN or end is not None and pos + length > end:
             # An event that is only cut off still tells rightly where the next one would be.
@@ -107,8 +114,8 @@ def read_events(
         ok = None
         if verify and crc:
             ok = zlib.crc32(raw[:-CHECKSUM_LEN]) & 0xFFFFFFFF == int.from_bytes(raw[-CHECKSUM_LEN:], "little")
-        body = raw[HEADER_LEN : length - cut]
-        yield Event(pos, pos + length, ts, code, server_id, length, flags, body, ok)
+        if chosen:
+            yield Event(pos, pos + length, ts, code, server_id, length, flags, raw[HEADER_LEN : length - cut], ok)
         pos += length
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import tracemalloc
 
 import pytest
 
@@ -73,6 +74,25 @@ def test_expand_compressed_transaction(spark):
     assert [list(r.after) for r in dml[0].rows] == [["7"], ["8"]]
 
 
+def test_large_transactions_are_expanded_in_parts(spark, monkeypatch):
+    inner = bw.FileWriter("inner", crc=False)
+    inner.table_map(4, "db", "t", [bw.col_blob()], [False])
+    for _ in range(1500):
+        inner.rows(30, 4, [bw.col_blob()], [[b"x" * 60_000]])
+    packed = bw.payload_body(inner.bytes()[4:])
+    del inner
+    tracemalloc.start()
+    assert sum(len(e[5]) for e in inner_events(packed)) > 90_000_000
+    assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    tracemalloc.stop()
+    w = bw.FileWriter("c-bin.000001")
+    w.format_description()
+    w.add(40, packed)
+    log = read_binlog(spark.createDataFrame([("file:/c/c-bin.000001", w.bytes())], "path string, content binary"))
+    found = expand_transactions(log).where("inner_ix > 0").selectExpr("count(*)", "max(inner_ix)", "count_if(map_body is not null)").first()
+    assert tuple(found) == (1501, 1501, 1500)
+
+
 def test_typed_rows(spark):
     cols = [bw.col_longlong(unsigned=True), bw.col_enum(), bw.col_decimal(12, 2), bw.col_datetime2()]
     w = bw.FileWriter("t-bin.000001")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import random
 
 import pytest
@@ -10,7 +11,9 @@ import binlog_writer as bw
 from logtide.operators import decode, schemas
 from logtide.plans import capture
 from logtide.sources.binlog import read_binlog
+from logtide.sources.framing import read_events
 from logtide.streaming import jobs
+from logtide.streaming.source import register
 
 COLS = [bw.col_longlong(), bw.col_varchar(16)]
 WIDE = COLS + [bw.col_long()]
@@ -78,6 +81,30 @@ def test_stream_versions_and_capture(spark, tmp_path):
     assert out.endswith(f"s-bin.000003_{len(files['s-bin.000003'])}")
 
 
+@pytest.mark.parametrize(
+    "condition",
+    ["true", "type_code in (30, 16)", "type_code = 19 and start_position > 150", "binlog_timestamp < 0", "file_seq >= 2 and binlog_position < 400", "binlog_filename = 's-bin.000003'", "length(body) > 20"],
+)
+def test_wanted_events_are_read_alone(spark, tmp_path, condition):
+    files = _server_files(3)
+    _write(tmp_path, files, files)
+    register(spark)
+    found = spark.read.format("logtide_binlog").load(str(tmp_path)).where(condition)
+    whole = read_binlog(spark.createDataFrame([(f"file:/x/{k}", v) for k, v in files.items()], "path string, content binary"))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, whole.where(condition).collect()))
+
+
+def test_bodies_of_other_events_are_skipped():
+    content = _server_files(1)["s-bin.000001"]
+    stream, sizes = io.BytesIO(content), []
+    read = stream.read
+    stream.read = lambda n=-1: sizes.append(n) or read(n)
+    every = list(read_events(io.BytesIO(content)))
+    found = list(read_events(stream, end=len(content), wanted=lambda start, end, ts, code, *_: code == 16))
+    assert found == [e for e in every if e.type_code == 16]
+    assert sum(sizes) == 4 + 19 * (len(every) + 1) + sum(e.length - 19 for e in every if e.type_code in (15, 16))
+
+
 def test_files_still_being_written_equal_whole_ones(spark, tmp_path):
     files = _server_files(3) | {k.replace("s-", "q-"): v for k, v in _server_files(2).items()}
     folder, whole = tmp_path / "in", tmp_path / "whole"
