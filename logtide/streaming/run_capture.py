@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,22 +33,7 @@ CHANGES_SCHEMA = (
 )
 #: ``known``: the run's start file has arrived. ``ended``: it gets no more rows.
 STATE_SCHEMA = "run_id bigint, known boolean, rows bigint, ended boolean"
-_EVENT = ["binlog_filename", "start_position"]
-
-
-def _accepted() -> Column:
-    """Whether a run's options are valid; others get no rows."""
-    gtid_ok = ~F.col("run_gtid_enabled") | F.coalesce("run_gtid_ok", F.lit(False))
-    return F.col("run_types_ok") & (F.col("run_stop_kind") != "bad") & (F.col("run_start_file") != "") & gtid_ok
-
-
-def _wanted_events(log: DataFrame, runs: DataFrame, of_files: DataFrame) -> DataFrame:
-    """The events (outer ones, of any type) between each run's start and stop that its GTID set lacks."""
-    log = log.select(*_EVENT, "file_seq", "type_code", "body")
-    own = of_files.where(_accepted()).join(log.drop("body"), "binlog_filename")
-    own = own.where(run_ops.from_position_pred() & run_ops.until_position_pred())
-    by_gtid = run_ops.after_gtid_set(own, runs, log)
-    return own.where(~F.col("run_gtid_enabled")).unionByName(by_gtid.select(own.columns))
+_EVENT = run_ops.EVENT_KEYS
 
 
 def _numbered(rows: DataFrame, before: DataFrame) -> DataFrame:
@@ -83,7 +68,7 @@ def stage_runs_batch(files: DataFrame, runs: DataFrame, staged: str, batch_id: i
     of_files = run_ops.run_files(runs, parts).join(known, F.col("run_id") == F.col("_run"), "left")
     of_files = of_files.withColumn("run_start_known", F.col("run_start_known") | F.coalesce("_known", F.lit(False))).drop("_run", "_known")
     of_files = cut_lineage(of_files)
-    events = cut_lineage(_wanted_events(log, runs, of_files).select("run_id", *_EVENT, "file_seq", "run_types_ok", "run_types", "run_excluded_dbs", "run_excluded_objects"))
+    events = cut_lineage(run_ops.run_events(log, runs, of_files).select("run_id", *_EVENT, "file_seq", "run_types_ok", "run_types", "run_excluded_dbs", "run_excluded_objects"))
 
     needed = log.join(events.select(*_EVENT).distinct(), _EVENT, "left_semi")
     changes = decode.dml_events(expand_transactions(needed)).select(
@@ -113,7 +98,7 @@ def _run_states(runs: DataFrame, of_files: DataFrame, rows: DataFrame, before: D
     return options.join(old, "run_id", "left").join(ended, "run_id", "left").join(new, "run_id", "left").select(
         "run_id", either("was_known", "now_known").alias("known"),
         (F.coalesce("had", F.lit(0)) + F.coalesce("new", F.lit(0))).alias("rows"),
-        (either("was_ended", "now_ended") | ~_accepted()).alias("ended"),
+        (either("was_ended", "now_ended") | ~run_ops.accepted()).alias("ended"),
     )
 
 

@@ -86,3 +86,24 @@ def without_known_transactions(run, events) -> list[Placed]:
 
 def excluded(run, schema: str, table: str) -> bool:
     return schema in entries(run.excluded_dbs) or bool({f"{schema}.{table}", f"*.{table}"} & set(entries(run.excluded_objects)))
+
+
+def is_valid(run, events) -> bool:
+    """Whether a run's options name a start file, known types, a stop and a GTID set that can be read."""
+    file, colon, position = run.stop_at.partition(":")
+    named = all(x.upper() in CODES for x in entries(run.include_event_types))
+    gtid = not run.gtid_enabled or gtid_brute.parse(run.gtid_set) is not None
+    return run.start_file in {e.name for e in of_run(run, events)} and named and gtid and (not colon or position.isdigit())
+
+
+def changes_of_run(run, events, changes: list[dict]) -> list[dict]:
+    """Those of all captured ``changes`` that a run takes, in log order."""
+    own = before_stop(run, after_start(run, of_run(run, events)))
+    own = without_known_transactions(run, own) if run.gtid_enabled else own
+    codes = {(e.name, e.end): e.code for e in own}
+    rows = [c for c in changes if (c["binlog_filename"], c["binlog_position"]) in codes]
+    rows = [c for c in rows if not excluded(run, c["event_schema_name"], c["event_table_name"])]
+    # Inner events are of the second version.
+    plain = {"INSERT": 30, "UPDATE": 31, "DELETE": 32}
+    code = lambda c: plain[c["event_type"]] if c["inner_ix"] else codes[c["binlog_filename"], c["binlog_position"]]
+    return sorted(of_types(run, rows, code), key=lambda c: (suffix(c["binlog_filename"]), c["binlog_position"], c["inner_ix"]))
