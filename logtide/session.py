@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
+#: Tables that this process wrote to cut lineage.
+_CUTS: list[str] = []
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,5 +55,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, "cut")
-    df.write.mode("overwrite").parquet(path)
+    _CUTS.append(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def delete_cuts(spark: SparkSession) -> None:
+    """Delete the tables that :func:`cut_lineage` wrote in this process.
+
+    For jobs that have written their results: DataFrames that still read those tables fail afterwards.
+    """
+    while _CUTS:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_CUTS.pop())
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
