@@ -6,7 +6,7 @@ headers first and skips the body of a record that is not wanted. Bodies are
 also skipped with option ``payload=false``. Files ending in .gz are
 decompressed on the way.
 
-Writing appends files to a folder. Tasks write under names that readers
+Writing appends compressed files to a folder. Tasks write under names that readers
 ignore, and a finished job renames them, so repeated tasks leave no copies.
 """
 
@@ -173,15 +173,16 @@ class WarcWriter(DataSourceArrowWriter):
         self.path = options["path"]
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        name, out = f"{uuid.uuid4().hex}.warc", None
+        name, out = f"{uuid.uuid4().hex}.warc.gz", None
         date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         for batch in iterator:
             for k in range(batch.num_rows):
                 if out is None:
                     fs, at = file_system(self.path)
                     fs.create_dir(at)
-                    out = fs.open_output_stream(posixpath.join(at, f"_{name}"))
-                out.write(_record({c: batch.column(c)[k].as_py() for c in ("record_id", "target_uri", "payload_digest", "refers_to", "payload")}, date))
+                    out = fs.open_output_stream(posixpath.join(at, f"_{name}"), compression=None)
+                record = _record({c: batch.column(c)[k].as_py() for c in ("record_id", "target_uri", "payload_digest", "refers_to", "payload")}, date)
+                out.write(gzip.compress(record, 4))  # each on its own, as is usual
         if out is not None:
             out.close()
         return _Written(name if out is not None else None)
