@@ -87,7 +87,8 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     a = cells.select(F.col("fingerprint").alias("a"), "cell")
     b = cells.select(F.col("fingerprint").alias("b"), "cell")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return a.join(b, "cell").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    # Cells are many times the fingerprints from which their size is estimated: never broadcast them.
+    return a.join(b.hint("merge"), "cell").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -103,12 +104,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     """
     marked = cut_lineage(docs.select("doc_id", *keep, fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     groups = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    first = lambda side: groups.select(F.col("fingerprint").alias(side), F.col("first").alias(f"first_{side}"))
+    # The number of groups grows with the documents, so joins with them never pass through the driver.
+    first = lambda side: groups.select(F.col("fingerprint").alias(side), F.col("first").alias(f"first_{side}")).hint("merge")
     links = near_fingerprints(groups, max_bits).join(first("a"), "a").join(first("b"), "b")
     linked = connected_components(links.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
-    groups = groups.join(linked, groups["first"] == linked["node"], "left")
+    groups = groups.join(linked.hint("merge"), groups["first"] == linked["node"], "left")
     groups = groups.select("fingerprint", F.coalesce("component", "first").alias("component_id"))
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", *keep)
+    return marked.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id", *keep)
 
 
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -96,6 +96,12 @@ def test_near_fingerprints_finds_every_pair(spark, bits):
     assert found == {(a, b) for a, in signed for b, in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= bits}
 
 
+def test_near_fingerprints_never_broadcasts_cells(spark, tmp_path):
+    spark.range(100).selectExpr("xxhash64(id) AS fingerprint").write.parquet(f"{tmp_path}/marks")
+    pairs = near_fingerprints(spark.read.parquet(f"{tmp_path}/marks"), 2)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merge_runs_sorts_and_tells_common_prefixes():
     pick = random.Random(4)
     runs = [sorted(bytes(pick.choices(b"ab", k=pick.randint(0, 9))) for _ in range(pick.randint(1, 20))) for _ in range(7)]
