@@ -20,6 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     star around its smallest node. The number of rounds grows with the
     logarithm of the longest chain. Minima are partial aggregates and the
     joins can split a hot node, so no task holds all neighbours of one node.
+    Links compress so well that Spark would take large tables of them for small
+    ones and broadcast them; the joins are told to merge instead.
     """
     edges = cut_lineage(
         links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
@@ -34,10 +36,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = edges.union(edges.select("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-        larger = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        larger = both.join(lowest.hint("merge"), "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         larger = cut_lineage(larger)
         lowest = larger.groupBy("u").agg(F.min("v").alias("low"))
-        smaller = larger.join(lowest, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        smaller = larger.join(lowest.hint("merge"), "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         edges = cut_lineage(smaller.union(lowest.select("u", "low")).distinct())
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
