@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import binlog_writer as bw
 from logtide.operators import decode, events, schemas
 from logtide.plans import binlog_jobs, capture
-from logtide.sources.binlog import read_binlog
+from logtide.sources.binlog import SLICE_BYTES, file_slices, read_binlog
 from logtide.sources.framing import TableMapBinder
 
 U = bytes.fromhex("3e11fa4771ca11e19e33c80aa9429562")
@@ -166,6 +166,17 @@ def test_read_binlog_binds_row_events(log, written):
     assert all(r.map_position is None for r in log.filter("type_code not in (23, 24, 25, 30, 31, 32)").collect())
 
 
+def test_stored_files_reach_python_in_small_slices(spark):
+    contents = {"a.1": bytes(range(256)) * 100, "a.2": b"", "a.3": b"x" * SLICE_BYTES, "a.index": b"no log"}
+    files = spark.createDataFrame([(f"file:/x/{k}", v) for k, v in contents.items()], "path string, content binary")
+    slices = file_slices(files).orderBy("_name", "_part").collect()
+    assert max(len(x["_slice"]) for x in slices) <= SLICE_BYTES
+    joined = {x["_name"]: b"" for x in slices}
+    for x in slices:
+        joined[x["_name"]] += x["_slice"]
+    assert joined == {k: v for k, v in contents.items() if k != "a.index"}
+
+
 def test_bad_magic_fails(spark):
     df = spark.createDataFrame([("file:/x/bad.000001", b"not a binlog")], "path string, content binary")
     with pytest.raises(Exception, match="bad magic"):
