@@ -81,6 +81,17 @@ def test_stream_versions_and_capture(spark, tmp_path):
     assert out.endswith(f"s-bin.000003_{len(files['s-bin.000003'])}")
 
 
+def test_version_state_has_no_more_partitions_than_cores(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    _write(folder, _server_files(1), ["s-bin.000001"])
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.drain(jobs.stream_schema_versions(spark, str(folder), str(tmp_path / "v"), str(tmp_path / "ck")))
+    parts = [x for x in (tmp_path / "ck" / "state" / "0").iterdir() if x.name.isdigit()]
+    assert 0 < len(parts) <= spark.sparkContext.defaultParallelism < int(usual)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 @pytest.mark.parametrize(
     "condition",
     ["true", "type_code in (30, 16)", "type_code = 19 and start_position > 150", "binlog_timestamp < 0", "file_seq >= 2 and binlog_position < 400", "binlog_filename = 's-bin.000003'", "length(body) > 20"],
