@@ -166,6 +166,12 @@ def test_read_binlog_binds_row_events(log, written):
     assert all(r.map_position is None for r in log.filter("type_code not in (23, 24, 25, 30, 31, 32)").collect())
 
 
+def test_an_arrow_batch_of_file_slices_is_small(spark):
+    files = spark.createDataFrame([("file:/logs/a.1", b"x" * 100_000)], "path string, content binary")
+    largest = max(len(x["_slice"]) for x in file_slices(files).collect())
+    assert largest * int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 16_000_000
+
+
 def test_stored_files_reach_python_in_small_slices(spark):
     contents = {"a.1": bytes(range(256)) * 100, "a.2": b"", "a.3": b"x" * SLICE_BYTES, "a.index": b"no log"}
     files = spark.createDataFrame([(f"file:/x/{k}", v) for k, v in contents.items()], "path string, content binary")
