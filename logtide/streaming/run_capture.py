@@ -51,6 +51,21 @@ def _numbered(rows: DataFrame, before: DataFrame) -> DataFrame:
     return numbered.withColumn("seq", F.col("_offset") + F.col("_n"))
 
 
+def run_rows(log: DataFrame, events: DataFrame) -> DataFrame:
+    """The changes in ``log`` that each run takes, of those ``events`` that it may take by their place.
+
+    Keys of events are small as stored, but there are as many as events.
+    Broadcast, each task would hold them all, so the joins merge sorted keys.
+    """
+    events = events.hint("merge")
+    needed = log.join(events.select(*_EVENT).distinct().hint("merge"), _EVENT, "left_semi")
+    changes = decode.dml_events(expand_transactions(needed)).select(
+        *_EVENT, "binlog_position", "inner_ix", "binlog_timestamp", "event_schema_name", "event_table_name", "event_type", "type_code",
+        F.size("rows").cast("int").alias("event_row_count"),
+    )
+    return changes.join(events, _EVENT).where(run_ops.include_types_pred() & run_ops.exclusion_pred())
+
+
 def stage_runs_batch(files: DataFrame, runs: DataFrame, staged: str, batch_id: int) -> None:
     """Stage what each run takes from newly arrived ``files`` (``path``, ``name``, ``seq``, ``end``)."""
     spark = files.sparkSession
@@ -70,12 +85,7 @@ def stage_runs_batch(files: DataFrame, runs: DataFrame, staged: str, batch_id: i
     of_files = cut_lineage(of_files)
     events = cut_lineage(run_ops.run_events(log, runs, of_files).select("run_id", *_EVENT, "file_seq", "run_types_ok", "run_types", "run_excluded_dbs", "run_excluded_objects"))
 
-    needed = log.join(events.select(*_EVENT).distinct(), _EVENT, "left_semi")
-    changes = decode.dml_events(expand_transactions(needed)).select(
-        *_EVENT, "binlog_position", "inner_ix", "binlog_timestamp", "event_schema_name", "event_table_name", "event_type", "type_code",
-        F.size("rows").cast("int").alias("event_row_count"),
-    )
-    rows = cut_lineage(changes.join(events, _EVENT).where(run_ops.include_types_pred() & run_ops.exclusion_pred()))
+    rows = cut_lineage(run_rows(log, events))
     columns = [x.split()[0] for x in CHANGES_SCHEMA.split(", ")]
     capture.write_batch(_numbered(rows, before).select(*columns), f"{staged}/changes", batch_id)
 

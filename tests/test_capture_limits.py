@@ -15,6 +15,7 @@ from logtide.plans import capture
 from logtide.sources.binlog import read_binlog
 from logtide.sources.framing import BadLength, check_file, read_events
 from logtide.sources.tables import dedupe_staged_events
+from logtide.streaming import run_capture
 
 UUID = "3e11fa47-71ca-11e1-9e33-c80aa9429562"
 COLUMNS = [bw.col_long()]
@@ -107,6 +108,14 @@ def test_compressed_transactions_are_captured(spark, tmp_path):
     assert {x.schema_version for x in changes} == {x.schema_version for x in versions}
 
 
+def test_no_task_holds_the_keys_of_all_events_of_capture_runs(spark, tmp_path):
+    log = framed(spark, tmp_path, log_file("a-bin.000001", [1, 2], extra=[packed_transaction(("items", 3))]))
+    options = ["true run_types_ok", "cast(array() as array<int>) run_types", "array('') run_excluded_dbs", "array('shop.items') run_excluded_objects"]
+    found = run_capture.run_rows(log, log.selectExpr("1L run_id", "binlog_filename", "start_position", "file_seq", *options))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [x.event_table_name for x in found.collect()] == ["orders", "orders"]
+
+
 def test_archive_folder_is_captured_as_it_fills(spark, tmp_path):
     folder, staged = tmp_path / "logs", str(tmp_path / "staged")
     folder.mkdir()
