@@ -6,13 +6,15 @@ import io
 import json
 
 import binlog_writer as bw
+import pyarrow as pa
 import pytest
 
-from logtide.operators import gtid
+from logtide.functions import arrow
+from logtide.operators import decode, gtid
 from logtide.operators.ranges import range_lookup
 from logtide.operators.rows import column_changes, explode_rows, named_events
 from logtide.plans import capture
-from logtide.sources.binlog import read_binlog
+from logtide.sources.binlog import FRAMED_COLUMNS, framed_rows
 from logtide.sources.framing import BadLength, check_file, read_events
 from logtide.sources.tables import dedupe_staged_events
 from logtide.streaming import run_capture
@@ -178,6 +180,16 @@ def test_long_and_wide_gtid_sets(spark):
     assert range_lookup(points, ranges, ["k"], "p", "lo", "hi", hi_inclusive=True).count() == 1
 
 
+def test_rows_are_decoded_in_parts_of_bounded_size(spark, monkeypatch):
+    events = framed_rows("a-bin.000001", 1, read_events(io.BytesIO(log_file("a-bin.000001", range(100))[1])))
+    rows = [dict(zip(FRAMED_COLUMNS, x)) | {"table_id": 7, "event_schema_name": "shop", "event_table_name": "orders", "unsigned": None} for x in events if x[5] == 30]
+    whole = pa.RecordBatch.from_pylist(rows)
+    monkeypatch.setattr(arrow, "PART_BYTES", whole.nbytes // 10)
+    found = list(decode._decode_rows(iter([whole]), arrow.arrow_schema(decode.DML_SCHEMA), False))
+    assert max(x.num_rows for x in found) <= 10
+    assert [x["rows"][0]["after"] for part in found for x in part.to_pylist()] == [[str(k)] for k in range(100)]
+
+
 def test_column_changes_compare_json_values(spark):
     before = {"COLUMN_1": 1, "COLUMN_2": "a", "COLUMN_3": {"x": 1, "y": 2}, "COLUMN_4": None, "COLUMN_5": "1"}
     after = {"COLUMN_1": 1, "COLUMN_2": 'b"', "COLUMN_3": {"y": 2, "x": 1}, "COLUMN_4": 5, "COLUMN_5": 1}
